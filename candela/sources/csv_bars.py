@@ -7,6 +7,7 @@ all six fractional digits in UTC, so a written batch reads back unchanged.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,9 +62,11 @@ def load_csv_files_rejecting_bad(spark: SparkSession, path: str, schema: T.Struc
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .csv(path)
         .withColumn("_file", F.input_file_name())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    flagged = raw.select("_file", F.col(_CORRUPT).isNotNull().alias("_bad"), *schema.fieldNames())
-    bad_files = flagged.filter("_bad").select("_file").distinct()
+    # The parsed rows are kept once (memory, spilling to disk) so the scan is not repeated and
+    # Spark can query the corrupt-record column, which it refuses on a raw file scan.
+    bad_files = raw.filter(F.col(_CORRUPT).isNotNull()).select("_file").distinct()
     return raw.join(bad_files, "_file", "left_anti").drop(_CORRUPT, "_file")
 
 

@@ -16,6 +16,9 @@ from candela.schema import BAR_COLUMNS, BAR_SCHEMA
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _CORRUPT = "_corrupt_record"
+# Written files hold NULL as an empty field and empty text as "". On read an unquoted empty field
+# is mapped to this marker and then to NULL, so a quoted "" stays empty text.
+NULL_MARKER = "\u0001null\u0001"
 
 
 def write_csv_bars(df: DataFrame, path: str, compression: str | None = None) -> None:
@@ -41,6 +44,7 @@ def read_csv_bars(spark: SparkSession, path: str, schema: T.StructType = BAR_SCH
         .option("enforceSchema", True)
         .option("escape", '"')
         .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
+        .option("nullValue", NULL_MARKER)
         .csv(path)
     )
 

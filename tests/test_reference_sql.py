@@ -1,0 +1,38 @@
+"""Every query that carries reference SQL returns what that SQL returns in DuckDB."""
+
+import importlib
+import os
+import pkgutil
+
+import pytest
+
+import candela.catalog as catalog
+from tests.compare import diff
+from tests.conftest import duck
+
+
+def _cases():
+    out = []
+    for info in pkgutil.iter_modules(catalog.__path__):
+        mod = importlib.import_module(f"candela.catalog.{info.name}")
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and hasattr(mod, attr[:-4].lower()):
+                out.append((info.name, attr[:-4].lower()))
+    return sorted(out)
+
+
+CASES = _cases()
+
+
+def test_cases_found():
+    assert len(CASES) >= 40
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("module,name", CASES)
+def test_matches_reference_sql(spark, data_root, scale, module, name):
+    root = os.path.join(data_root, scale)
+    mod = importlib.import_module(f"candela.catalog.{module}")
+    got = getattr(mod, name)(spark, root).toPandas()
+    want = duck(root).execute(getattr(mod, name.upper() + "_SQL")).df()
+    assert diff(got, want) is None, diff(got, want)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.catalog.common import HOURLY_BARS_SQL, hourly_bars
+from candela.catalog.common import HOURLY_BARS_CTE, hourly_bars
 from candela.operators import bars as ops
 from candela.sources.storage import VersionedTable
 from candela.sources.tables import load
@@ -49,7 +49,7 @@ BARS_DAILY_SQL = _trade_bars_sql("day")
 BARS_HOURLY_SQL = _trade_bars_sql("hour")
 
 DAILY_FROM_HOURLY_BARS_SQL = f"""
-WITH {HOURLY_BARS_SQL}
+WITH {HOURLY_BARS_CTE}
 SELECT date_trunc('day', time_period_start AT TIME ZONE 'UTC') AS time_period_start,
   date_trunc('day', time_period_start AT TIME ZONE 'UTC') + INTERVAL 1 day AS time_period_end,
   min(time_open) AS time_open, max(time_close) AS time_close,

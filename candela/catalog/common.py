@@ -20,7 +20,7 @@ def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB text of the same bar sets, for reference SQL of the queries below.
-DAILY_BARS_SQL = """
+DAILY_BARS_CTE = """
 first_daily AS (
   SELECT * FROM (
     SELECT DISTINCT * FROM daily_bar_feed
@@ -32,7 +32,7 @@ bars AS (
   FROM first_daily WHERE time_period_end IS NOT NULL
 )"""
 
-HOURLY_BARS_SQL = """
+HOURLY_BARS_CTE = """
 hourly AS (
   SELECT * FROM (
     SELECT DISTINCT * FROM hourly_bar_feed

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.catalog.common import DAILY_BARS_SQL, daily_bars
+from candela.catalog.common import DAILY_BARS_CTE, daily_bars
 from candela.catalog.indicators import MOVING_AVG_SQL, moving_avg
 from candela.operators import dashboard as ops
 
@@ -29,7 +29,7 @@ def filter_market(spark: SparkSession, root: str) -> DataFrame:
 
 
 MARKET_OVERVIEW_SQL = f"""
-WITH {DAILY_BARS_SQL},
+WITH {DAILY_BARS_CTE},
 r AS (SELECT *, row_number() OVER (PARTITION BY asset_pair ORDER BY date DESC, time_period_start DESC) AS back FROM bars),
 a AS (
   SELECT asset_pair,
@@ -46,7 +46,7 @@ SELECT asset_pair, split_part(asset_pair, '_', 1) AS exchange_code, nullif(split
 FROM a"""
 
 TOP_MOVERS_SQL = f"""
-WITH {DAILY_BARS_SQL},
+WITH {DAILY_BARS_CTE},
 p AS (SELECT *, lag(price_close) OVER (PARTITION BY asset_pair ORDER BY date, time_period_start) AS prev FROM bars),
 c AS (SELECT date, asset_pair, CASE WHEN prev <> 0 THEN 100.0 * (price_close - prev) / prev END AS change_pct FROM p)
 SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY abs(change_pct) DESC, asset_pair) AS INTEGER) AS mover_rank,

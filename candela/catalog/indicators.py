@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.catalog.common import DAILY_BARS_SQL, HOURLY_BARS_SQL, daily_bars, hourly_bars
+from candela.catalog.common import DAILY_BARS_CTE, HOURLY_BARS_CTE, daily_bars, hourly_bars
 from candela.operators import indicators as ind
 
 
@@ -90,21 +90,21 @@ def all_daily_indicators(bars: DataFrame) -> DataFrame:
 _W = "PARTITION BY asset_pair ORDER BY date, time_period_start"
 
 MOVING_AVG_SQL = f"""
-WITH {DAILY_BARS_SQL}
+WITH {DAILY_BARS_CTE}
 SELECT asset_pair, date, price_close,
   avg(price_close) OVER ({_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma_7_day,
   avg(price_close) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma_30_day
 FROM bars"""
 
 VOLATILITY_SQL = f"""
-WITH {DAILY_BARS_SQL}
+WITH {DAILY_BARS_CTE}
 SELECT asset_pair, date, price_close,
   stddev_samp(price_close) OVER ({_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS volatility_7_day,
   stddev_samp(price_close) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volatility_30_day
 FROM bars"""
 
 PREV_CLOSE_SQL = f"""
-WITH {DAILY_BARS_SQL}
+WITH {DAILY_BARS_CTE}
 SELECT asset_pair, date, price_close, lag(price_close) OVER ({_W}) AS prev_close FROM bars"""
 
 _CHANGES_SQL = f"""
@@ -118,11 +118,11 @@ gl AS (
 )"""
 
 GAINS_LOSSES_SQL = f"""
-WITH {DAILY_BARS_SQL}, {_CHANGES_SQL}
+WITH {DAILY_BARS_CTE}, {_CHANGES_SQL}
 SELECT asset_pair, date, gain, loss FROM gl"""
 
 RSI_SQL = f"""
-WITH {DAILY_BARS_SQL}, {_CHANGES_SQL},
+WITH {DAILY_BARS_CTE}, {_CHANGES_SQL},
 avgs AS (
   SELECT asset_pair, date,
     avg(gain) OVER ({_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS avg_gain,
@@ -134,20 +134,20 @@ SELECT asset_pair, date, avg_gain, avg_loss,
 FROM avgs"""
 
 VOLUME_TREND_SQL = f"""
-WITH {DAILY_BARS_SQL}
+WITH {DAILY_BARS_CTE}
 SELECT asset_pair, date, price_close, volume_traded,
   price_close / nullif(volume_traded, 0) AS price_volume_ratio
 FROM bars"""
 
 PRICE_CHANGE_SQL = f"""
-WITH {DAILY_BARS_SQL},
+WITH {DAILY_BARS_CTE},
 p AS (SELECT *, lag(price_close) OVER ({_W}) AS prev_close FROM bars)
 SELECT asset_pair, date, price_close, prev_close, price_close - prev_close AS change,
   CASE WHEN prev_close <> 0 THEN 100.0 * (price_close - prev_close) / prev_close END AS change_pct
 FROM p"""
 
 VOLUME_SPIKES_SQL = f"""
-WITH {DAILY_BARS_SQL},
+WITH {DAILY_BARS_CTE},
 v AS (
   SELECT *, avg(volume_traded) OVER ({_W} ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS avg_volume_30 FROM bars
 )
@@ -158,7 +158,7 @@ FROM v"""
 _HW = "PARTITION BY asset_pair ORDER BY time_period_start"
 
 HOURLY_INDICATORS_SQL = f"""
-WITH {HOURLY_BARS_SQL},
+WITH {HOURLY_BARS_CTE},
 ch AS (SELECT *, price_close - lag(price_close) OVER ({_HW}) AS change FROM hourly),
 gl AS (
   SELECT *, CASE WHEN change > 0 THEN change ELSE 0.0 END AS gain,

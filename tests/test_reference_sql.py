@@ -16,7 +16,8 @@ def _cases():
     for info in pkgutil.iter_modules(catalog.__path__):
         mod = importlib.import_module(f"candela.catalog.{info.name}")
         for attr in dir(mod):
-            if attr.endswith("_SQL") and hasattr(mod, attr[:-4].lower()):
+            fn = getattr(mod, attr[:-4].lower(), None)
+            if attr.endswith("_SQL") and fn is not None and fn.__module__ == mod.__name__:
                 out.append((info.name, attr[:-4].lower()))
     return sorted(out)
 
@@ -28,10 +29,12 @@ def test_cases_found():
     assert len(CASES) >= 40
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES)
 def test_matches_reference_sql(spark, data_root, scale, module, name):
     root = os.path.join(data_root, scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {scale} tables beside the scale folders")
     mod = importlib.import_module(f"candela.catalog.{module}")
     got = getattr(mod, name)(spark, root).toPandas()
     want = duck(root).execute(getattr(mod, name.upper() + "_SQL")).df()

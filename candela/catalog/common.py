@@ -19,7 +19,7 @@ def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
     return latest_delivery_bars(load(spark, root, "hourly_bar_feed"))
 
 
-# DuckDB text of the same bar sets, for reference SQL of the queries below.
+# DuckDB text of the same bar sets, for the SQL that states what the queries return.
 DAILY_BARS_CTE = """
 first_daily AS (
   SELECT * FROM (

@@ -1,4 +1,4 @@
-"""Every query that carries reference SQL returns what that SQL returns in DuckDB."""
+"""Every query that carries DuckDB SQL returns what that SQL returns."""
 
 import importlib
 import os
@@ -31,7 +31,7 @@ def test_cases_found():
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES)
-def test_matches_reference_sql(spark, data_root, scale, module, name):
+def test_matches_duckdb_sql(spark, data_root, scale, module, name):
     root = os.path.join(data_root, scale)
     if not os.path.isdir(root):
         pytest.skip(f"no {scale} tables beside the scale folders")

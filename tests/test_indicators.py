@@ -31,7 +31,7 @@ def bars(spark, closes, volumes=None, series="A", start_day=1):
     return spark.createDataFrame(rows, "asset_pair string, date date, time_period_start timestamp, price_close double, volume_traded double")
 
 
-def test_fixture_series(spark):
+def test_worked_example_series(spark):
     df = ind.all_indicators(bars(spark, CLOSES, VOLUMES)).orderBy("date").collect()
     for row, exp in zip(df, EXPECTED):
         day, ma7, ma30, v7, v30, g, loss, rsi, ratio = exp

@@ -30,3 +30,20 @@ def hourly_refresh_with_purge(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "raw_hourly_purged")
     ing.ingest_hourly_with_purge(spark, load(spark, root, "hourly_bar_feed"), path)
     return VersionedTable(spark, path, BAR_SCHEMA).read()
+
+
+_BARS = ", ".join(BAR_SCHEMA.fieldNames())
+
+DAILY_HISTORY_INGEST_SQL = f"""
+WITH f AS (
+  SELECT date_trunc('day', time_period_start AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS time_period_start,
+    * EXCLUDE (time_period_start) FROM daily_bar_feed
+)
+SELECT {_BARS} FROM f
+QUALIFY time_period_start IS NULL OR asset_pair IS NULL
+   OR fetched_at = min(fetched_at) OVER (PARTITION BY asset_pair, time_period_start)"""
+
+HOURLY_LATEST_INGEST_SQL = f"""
+SELECT {_BARS} FROM hourly_bar_feed
+QUALIFY time_period_start IS NULL OR asset_pair IS NULL
+   OR fetched_at = max(fetched_at) OVER (PARTITION BY asset_pair, time_period_start)"""

@@ -116,3 +116,26 @@ SELECT * FROM (
   END AS reason
   FROM daily_bar_feed
 ) WHERE reason IS NOT NULL"""
+
+QUALITY_REPORT_SQL = """
+WITH raw AS (
+  SELECT * FROM daily_bar_feed
+  QUALIFY time_period_start IS NULL OR asset_pair IS NULL
+     OR fetched_at = min(fetched_at) OVER (PARTITION BY asset_pair, time_period_start)
+),
+staged AS (SELECT CAST(time_period_end AT TIME ZONE 'UTC' AS DATE) AS date, * FROM raw),
+nn AS (SELECT count(*) - count(date) AS nd, count(*) - count(price_close) AS nc FROM staged),
+dup AS (
+  SELECT count(*) AS d FROM (
+    SELECT asset_pair, date FROM staged WHERE asset_pair IS NOT NULL AND date IS NOT NULL
+    GROUP BY ALL HAVING count(*) > 1)
+),
+checks AS (
+  SELECT m.model, 'date' AS column_name, 'not_null' AS check_name, nn.nd AS failures
+  FROM (VALUES ('moving_avg'), ('volatility'), ('rsi'), ('volume_trend')) m(model), nn
+  UNION ALL SELECT 'moving_avg', 'price_close', 'not_null', nc FROM nn
+  UNION ALL
+  SELECT m.model, 'date', 'unique', dup.d
+  FROM (VALUES ('moving_avg'), ('volatility'), ('rsi'), ('volume_trend')) m(model), dup
+)
+SELECT model, column_name, check_name, failures, failures = 0 AS passed FROM checks"""

@@ -47,3 +47,19 @@ HOURLY_LATEST_INGEST_SQL = f"""
 SELECT {_BARS} FROM hourly_bar_feed
 QUALIFY time_period_start IS NULL OR asset_pair IS NULL
    OR fetched_at = max(fetched_at) OVER (PARTITION BY asset_pair, time_period_start)"""
+
+# A row survives when its start is NULL, or when it belongs to the newest run that delivered its
+# key and starts before the next run of its series minus two hours.
+HOURLY_REFRESH_WITH_PURGE_SQL = f"""
+WITH runs AS (
+  SELECT asset_pair, fetched_at, lead(fetched_at) OVER (PARTITION BY asset_pair ORDER BY fetched_at) AS next_run
+  FROM (SELECT DISTINCT asset_pair, fetched_at FROM hourly_bar_feed)
+),
+r AS (
+  SELECT h.*, runs.next_run,
+    max(h.fetched_at) OVER (PARTITION BY h.asset_pair, h.time_period_start) AS newest
+  FROM hourly_bar_feed h JOIN runs USING (asset_pair, fetched_at)
+)
+SELECT {_BARS} FROM r
+WHERE time_period_start IS NULL
+   OR (fetched_at = newest AND (next_run IS NULL OR time_period_start < next_run - INTERVAL 2 hour))"""

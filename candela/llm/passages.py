@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.fm_index import LONGEST, repeated_windows
-from candela.llm.text import words
+from candela.llm.text import stored, words
 
 ANCHOR_WORDS = 8
 SHARD_WORDS = 1_000_000
-NO_RANGES = "array<struct<start:int,end:int>>"
+RANGES = "array<struct<start:int,end:int>>"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,10 +65,15 @@ def _hashes(array: pa.ListArray) -> Iterator[np.ndarray]:
         yield values[start:end]
 
 
+def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types.values())], list(types))
+
+
 def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
     """``key, ranges``: the word ranges of each document that are covered by a repeated window.
 
-    ``docs`` has ``key`` and ``text``. Documents without such a window have no row.
+    ``docs`` has ``key`` and ``text``; more columns may be there. Documents without such a window have no row.
     """
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,19 +84,42 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
                 anchor, start, size, times = (np.concatenate([f[i] for f in found]) for i in range(1, 5))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor.view(np.int64), keys, *(x.astype(np.int32) for x in (start, size, times)))], ["anchor", "key", "start", "size", "times"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, bytes]]:
+        """Anchor, digest, document, first word and word hashes of each wanted stretch."""
+        columns = dict(zip(batch.schema.names, batch.columns))
+        for key, h, wanted in zip(columns["key"].to_pylist(), _hashes(columns["words"]), columns["wanted"].to_pylist()):
+            for s in wanted:
+                codes = h[s["start"] : s["start"] + s["size"]].tobytes()
+                yield s["anchor"], xxhash.xxh64_intdigest(codes) - (1 << 63), key, s["start"], codes
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch([x[:4] for x in cut(batch)], {"anchor": pa.int64(), "stretch": pa.int64(), "key": pa.int64(), "start": pa.int32()})
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each different stretch once, with its copies among the rows of the task so far."""
+        types = {"anchor": pa.int64(), "stretch": pa.int64(), "codes": pa.binary(), "copies": pa.int64()}
+        copies: dict[tuple[int, int], int] = {}
+        texts: dict[tuple[int, int], bytes] = {}
+        n_words = 0
         for batch in batches:
-            rows = []
-            for key, h, wanted in zip(batch.column(0).to_pylist(), _hashes(batch.column(1)), batch.column(2).to_pylist()):
-                for s in wanted:
-                    codes = h[s["start"] : s["start"] + s["size"]].tobytes()
-                    rows.append((s["anchor"], xxhash.xxh64_intdigest(codes) - (1 << 63), key, s["start"], codes))
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()])], ["anchor", "stretch", "key", "start", "codes"])
+            for anchor, stretch, _, _, codes in cut(batch):
+                if (anchor, stretch) not in copies:
+                    texts[anchor, stretch] = codes
+                    n_words += len(codes) // 8
+                copies[anchor, stretch] = copies.get((anchor, stretch), 0) + 1
+            if n_words > 4 * SHARD_WORDS:
+                yield _batch([(*k, texts[k], n) for k, n in copies.items()], types)
+                copies, texts, n_words = {}, {}, 0
+        yield _batch([(*k, texts[k], n) for k, n in copies.items()], types)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_words = [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if waiting and row[:2] == waiting[-1][:2]:
+                    waiting[-1] = (*row[:3], waiting[-1][3] + row[3])
+                    continue
                 if n_words >= SHARD_WORDS and row[0] != waiting[-1][0]:
                     yield shard(waiting)
                     waiting, n_words = [], 0
@@ -113,18 +141,19 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
                 ranges = [(a, b + window - 1) for a, b in edges.reshape(-1, 2).tolist()]
             if ranges:
                 out.append((anchor, stretch, [{"start": a, "end": b} for a, b in ranges]))
-        types = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))]
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out) if out else [[]] * 3, types)], ["anchor", "stretch", "ranges"])
+        ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        return _batch(out, {"anchor": pa.int64(), "stretch": pa.int64(), "ranges": ranges})
 
     hashed = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
     places = docs.select("key", hashed.alias("words")).mapInArrow(anchored, "anchor long, key long, start int, size int, times int")
     again = places.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    wanted = places.join(again, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("wanted"))
-    passages = docs.join(wanted, "key").select("key", hashed.alias("words"), "wanted").mapInArrow(cut, "anchor long, stretch long, key long, start int, codes binary")
-    different = passages.groupBy("anchor", "stretch").agg(F.first("codes").alias("codes"), F.count(F.lit(1)).alias("copies"))
-    shards = different.select("anchor", "stretch", "codes", "copies").repartition("anchor").sortWithinPartitions("anchor")
-    found = shards.mapInArrow(searched, f"anchor long, stretch long, ranges {NO_RANGES}")
-    held = passages.select("anchor", "stretch", "key", "start").join(found, ["anchor", "stretch"])
+    wanted = stored(places.join(again, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("wanted")))
+    # All columns of docs are read, so that this join and the caller's can share one shuffle of the texts.
+    passages = docs.join(wanted, "key").select(*docs.columns, hashed.alias("words"), "wanted").drop("text")
+    different = passages.mapInArrow(counted, "anchor long, stretch long, codes binary, copies long")
+    shards = different.repartition("anchor").sortWithinPartitions("anchor", "stretch")
+    found = shards.mapInArrow(searched, f"anchor long, stretch long, ranges {RANGES}")
+    held = passages.mapInArrow(placed, "anchor long, stretch long, key long, start int").join(found, ["anchor", "stretch"])
     own = F.transform("ranges", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), (F.col("start") + r["end"]).alias("end")))
     return held.groupBy("key").agg(F.flatten(F.collect_list(own)).alias("ranges"))
 
@@ -155,6 +184,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
                 out.append((len(tokens), len(tokens) - len(left), b" ".join(left).decode()))
             yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept"]).assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", "n_words", "n_removed", "kept"]]
 
-    ranges = repeated_ranges(rows.select("key", "text"), window)
+    ranges = repeated_ranges(rows, window)
     found = rows.join(ranges, "key", "left").select("doc_id", "text", "ranges")
     return found.mapInPandas(kept, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string")

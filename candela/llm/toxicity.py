@@ -170,11 +170,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 5_000,
     n_bad, n_good = sizes.get(1, 0), sizes.get(0, 0)
     odds = lambda bad, good: ((bad + 0.5) / (n_bad + 1)) / ((good + 0.5) / (n_good + 1))
 
-    least = max(3, n_bad // 200)
+    least = max(5, n_bad // 200)
     common = _counted(examples.where("toxic = 1"), _stems).where(F.col("bad") >= least).orderBy(F.desc("bad"), "key").limit(50_000)
     candidates = set(row["key"] for row in common.select("key").collect())
     counts = _counted(examples, lambda text: _stems(text) & candidates).collect()
-    telling = [row for row in counts if odds(row["bad"], row["good"]) >= min_odds]
+    # Two more clean examples are supposed to hold each entry, so that a few chance finds don't make one.
+    telling = [row for row in counts if odds(row["bad"], row["good"] + 2) >= min_odds]
     entries: list[str] = []
     for row in sorted(telling, key=lambda r: (-r["bad"] * math.log(odds(r["bad"], r["good"])), -len(r["key"]), r["key"])):
         if len(entries) < max_entries and not any(row["key"].startswith(e) or e.startswith(row["key"]) for e in entries):

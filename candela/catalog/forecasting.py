@@ -50,7 +50,9 @@ def actual_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily actuals stacked with the seven-step forecasts."""
     training = _training(spark, root)
     preds = fc.predict(fc.fit(fc.observations(training)), HORIZON, LEVEL)
-    return fc.with_actuals(training, preds)
+    table = VersionedTable(spark, work_dir(spark, "actual_vs_forecast"))
+    table.replace(fc.with_actuals(training, preds))
+    return table.read()
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:

@@ -14,13 +14,10 @@ instead of a driver loop with one job per delivery.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.schema import BAR_COLUMNS
 
 DAILY_KEY = ["time_period_start", "asset_pair"]
 HOURLY_KEY = ["asset_pair", "time_period_start"]
@@ -84,7 +81,7 @@ def apply_insert_only(target: DataFrame, deliveries: DataFrame, key: list[str] =
 
 def insert_only_additions(target: DataFrame, deliveries: DataFrame, key: list[str] = DAILY_KEY, stamp: str = "fetched_at") -> DataFrame:
     """The delivery rows that insert-only application adds to ``target`` (with ``stamp``)."""
-    fresh = deliveries.repartition("asset_pair").join(target.select(*key), on=key, how="left_anti")
+    fresh = deliveries.join(target.select(*key), on=key, how="left_anti")
     first = F.min(stamp).over(Window.partitionBy(*key))
     return fresh.withColumn("_first", F.when(_keyed(fresh, key), first)).filter(
         F.col("_first").isNull() | (F.col(stamp) == F.col("_first"))
@@ -98,7 +95,7 @@ def apply_replace_by_key(target: DataFrame, deliveries: DataFrame, key: list[str
     NULL key part are only ever added.
     """
     latest = F.max(stamp).over(Window.partitionBy(*key))
-    ranked = deliveries.repartition("asset_pair").withColumn("_last", F.when(_keyed(deliveries, key), latest))
+    ranked = deliveries.withColumn("_last", F.when(_keyed(deliveries, key), latest))
     chosen = ranked.filter(F.col("_last").isNull() | (F.col(stamp) == F.col("_last")))
     return delete_overlap(target, deliveries, key).unionByName(chosen.select(*target.columns))
 
@@ -120,8 +117,9 @@ def apply_runs_with_purge(
         runs.select(*target.columns, micros.alias("_f"))
     )
     rows = rows.withColumn("_fo", F.coalesce(F.col("_f"), F.lit(-(2**62))))
-    by_series = Window.partitionBy(series).orderBy("_fo").rangeBetween(1, Window.unboundedFollowing)
-    next_run = F.min("_f").over(by_series)
+    # Ordered from the latest run back, so that the frame of later runs only grows along the series.
+    later_runs = Window.partitionBy(series).orderBy(F.col("_fo").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    next_run = F.min("_f").over(later_runs)
     newest_for_key = F.max("_fo").over(Window.partitionBy(series, "time_period_start"))
     purge_us = hours * 3600 * 1_000_000
     start_us = F.unix_micros(F.col("time_period_start"))
@@ -135,12 +133,3 @@ def apply_runs_with_purge(
         )
     )
     return out.select(*target.columns)
-
-
-def bar_batch(df: DataFrame) -> DataFrame:
-    return df.select(*BAR_COLUMNS)
-
-
-def utc(ts: str) -> dt.datetime:
-    """Parse ``YYYY-MM-DD[ HH:MM]`` as a UTC time (naive, as the session zone is UTC)."""
-    return dt.datetime.fromisoformat(ts)

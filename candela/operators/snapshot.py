@@ -100,7 +100,16 @@ def as_of(history: DataFrame, instant) -> DataFrame:
 
 
 def scd2_runs(history: DataFrame, presence: DataFrame, run_times: list, key: list[str], hard_deletes: bool = True) -> DataFrame:
-    """Apply several snapshot runs at once; equal to applying ``scd2_step`` run by run.
+    """Apply several snapshot runs at once; equal to applying ``scd2_step`` run by run."""
+    changed = scd2_changes(history, presence, run_times, key, hard_deletes).drop("_opened", "_closed")
+    return history.filter(F.col("valid_to").isNotNull()).select(*changed.columns).unionByName(changed)
+
+
+def scd2_changes(history: DataFrame, presence: DataFrame, run_times: list, key: list[str], hard_deletes: bool = True) -> DataFrame:
+    """The versions that are open in ``history`` or opened by the runs, as the last run leaves them.
+
+    ``_opened`` and ``_closed`` number the runs that did so: 0 for versions from
+    ``history``, NULL while open.
 
     ``presence`` holds one row per key and run in which the key is in the
     source: the key, ``_k`` (1-based run index into ``run_times``),
@@ -140,9 +149,11 @@ def scd2_runs(history: DataFrame, presence: DataFrame, run_times: list, key: lis
     starts = (
         rows.withColumn("_vstart", F.col("_seg_start") | (F.col("updated_at") > prev_max))
         .withColumn("_seg_close", close)
+        .withColumn("_seg_last", seg_last)
         .filter("_vstart")
     )
-    next_u = F.lead("updated_at").over(Window.partitionBy(*key, "_seg").orderBy("_k"))
+    next_u = F.lead("updated_at").over(ws)
+    closing_run = F.coalesce(F.lead("_k").over(ws), F.when(F.lit(hard_deletes) & (F.col("_seg_last") < n), F.col("_seg_last") + 1))
     prev_close = F.lag("_seg_close").over(Window.partitionBy(*key).orderBy("_k"))
     from_ = (
         F.when(F.col("_state_from").isNotNull(), F.col("_state_from"))
@@ -153,6 +164,6 @@ def scd2_runs(history: DataFrame, presence: DataFrame, run_times: list, key: lis
         starts.withColumn("valid_to", F.coalesce(next_u, F.col("_seg_close")))
         .withColumn("valid_from", from_)
         .withColumn("scd_id", F.coalesce(F.col("_state_id"), scd_id(key)))
+        .withColumn("_closed", closing_run)
     )
-    cols = [*key, *values, *META]
-    return closed.select(*cols).unionByName(versions.select(*cols))
+    return versions.select(*key, *values, *META, F.col("_k").alias("_opened"), "_closed")

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candela.functions import utc_date
 from candela.operators import indicators as ind
 from candela.operators import quality as qa
 from candela.operators import snapshot as snap
 from candela.operators.deliveries import first_delivery_bars
 from candela.operators.staging import staged_series
+from candela.schema import BAR_COLUMNS
 from candela.sources.storage import VersionedTable
 
 # Columns of each indicator table, keyed by series and date.
@@ -34,8 +36,6 @@ def indicator_frame(staged: DataFrame) -> DataFrame:
 
 def stage_all_rows(raw: DataFrame) -> DataFrame:
     """Stage every raw row (NULL dates kept), as the indicator models read the raw table."""
-    from candela.functions import utc_date
-
     return raw.select(utc_date("time_period_end").alias("date"), *raw.columns)
 
 
@@ -102,6 +102,12 @@ def gated_snapshots(spark: SparkSession, tables: dict[str, DataFrame], report_ro
     return GateResult(report, failed, failed == 0)
 
 
+def stored_bars(deliveries: DataFrame) -> DataFrame:
+    """The first delivery of each bar with its date; bars without a date are kept, so a later delivery doesn't count as new."""
+    bars = first_delivery_bars(deliveries)
+    return bars.select(utc_date("time_period_end").alias("date"), *BAR_COLUMNS)
+
+
 def incremental_update(
     spark: SparkSession, bars_path: str, indicators_root: str, new_deliveries: DataFrame, context: int = 30
 ) -> DataFrame:
@@ -114,7 +120,7 @@ def incremental_update(
     """
     stored = VersionedTable(spark, bars_path)
     old_bars = stored.read()
-    new_bars = staged_series(first_delivery_bars(new_deliveries)).join(
+    new_bars = stored_bars(new_deliveries).join(
         old_bars.select("asset_pair", "time_period_start"), ["asset_pair", "time_period_start"], "left_anti"
     ).select(*old_bars.columns)
     new_bars = new_bars.persist()
@@ -125,7 +131,7 @@ def incremental_update(
         F.col("_back") <= context
     )
     after = affected_old.filter(F.col("date") >= F.col("_d0"))
-    work = before.select(*old_bars.columns).unionByName(after.select(*old_bars.columns)).unionByName(new_bars)
+    work = before.select(*old_bars.columns).unionByName(after.select(*old_bars.columns)).unionByName(new_bars.filter(F.col("date").isNotNull()))
     recomputed = indicator_frame(work).join(first_new, "asset_pair").filter(F.col("date") >= F.col("_d0")).drop("_d0")
 
     ind_table = VersionedTable(spark, indicators_root)
@@ -139,9 +145,8 @@ def incremental_update(
 
 def full_build(spark: SparkSession, deliveries: DataFrame, bars_path: str, indicators_root: str) -> DataFrame:
     """First run of the incremental indicator table: store bars and their indicators."""
-    bars = staged_series(first_delivery_bars(deliveries))
     stored = VersionedTable(spark, bars_path)
-    stored.replace(bars)
+    stored.replace(stored_bars(deliveries))
     ind_table = VersionedTable(spark, indicators_root)
-    ind_table.replace(indicator_frame(stored.read()))
+    ind_table.replace(indicator_frame(stored.read().filter(F.col("date").isNotNull())))
     return ind_table.read()

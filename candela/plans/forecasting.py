@@ -26,8 +26,8 @@ def refresh_forecast(
     """Refit every series, score it, predict ``horizon`` days and replace the stored tables.
 
     The training input is registered as a temporary view; the model,
-    predictions and final (actuals plus forecast) tables each replace their
-    previous state atomically under ``root``. Metrics are returned.
+    metrics, predictions and final (actuals plus forecast) tables each replace
+    their previous state atomically under ``root``.
     """
     training = training_series(first_delivery_bars(daily_feed))
     training.createOrReplaceTempView(view)
@@ -35,10 +35,11 @@ def refresh_forecast(
     model_t = VersionedTable(spark, f"{root}/model")
     model_t.replace(fc.fit(obs))
     model = model_t.read()
-    metrics = fc.evaluate(obs, horizon, level)
+    metrics_t = VersionedTable(spark, f"{root}/metrics")
+    metrics_t.replace(fc.evaluate(obs, horizon, level))
     pred_t = VersionedTable(spark, f"{root}/predictions")
     pred_t.replace(fc.predict(model, horizon, level).withColumn("asset_pair", fc.clean_label("asset_pair")))
     predictions = pred_t.read()
     final_t = VersionedTable(spark, f"{root}/final")
     final_t.replace(fc.with_actuals(spark.table(view), predictions))
-    return ForecastResult(model, metrics, predictions, final_t.read())
+    return ForecastResult(model, metrics_t.read(), predictions, final_t.read())

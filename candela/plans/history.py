@@ -2,8 +2,8 @@
 
 A run at time ``T`` sees, per bar, the latest delivery fetched in the three
 days before ``T`` (the daily job resends the previous three days), with
-``updated_at`` its fetch time. Each run's result is written as a numbered
-table state, so a stopped replay resumes at the first run that has no state.
+``updated_at`` its fetch time. Each run stores only the versions that it opened
+or closed, so the history can be read as any run left it.
 """
 
 from __future__ import annotations
@@ -12,83 +12,81 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candela.operators import snapshot as snap
-from candela.sources.storage import VersionedTable, read_text, write_text
+from candela.sources.storage import VersionedTable
 
 KEY = ["asset_pair", "time_period_start"]
 VALUES = ["price_close", "volume_traded"]
 
 
-def source_at(feed: DataFrame, run_at, window_days: int = 3) -> DataFrame:
-    """Per bar, the latest delivery fetched in ``[run_at - window_days, run_at)`` with ``updated_at``."""
-    t = F.lit(run_at).cast("timestamp")
-    recent = feed.filter(
-        (F.col("fetched_at") >= t - F.make_interval(days=F.lit(window_days))) & (F.col("fetched_at") < t)
-    ).filter(F.col("asset_pair").isNotNull() & F.col("time_period_start").isNotNull())
-    latest = F.max("fetched_at").over(Window.partitionBy(*KEY))
-    chosen = recent.repartition("asset_pair").withColumn("_l", latest).filter(F.col("fetched_at") == F.col("_l"))
-    return chosen.select(*KEY, *VALUES, F.col("fetched_at").alias("updated_at")).dropDuplicates()
-
-
-def history_schema(feed: DataFrame):
-    return snap.snapshot_schema(source_at(feed.limit(0), "2000-01-01").schema)
-
-
 def presence(feed: DataFrame, run_times: list[str], window_days: int = 3) -> DataFrame:
     """Source rows of every run at once: per bar and run, the latest delivery in the run's window.
 
-    A delivery falls in the windows of the few runs within ``window_days``
-    after it; the run list is a small driver-side list (its size is the
-    number of runs), so it is broadcast and each delivery row meets only it.
+    A delivery is copied only to the few runs within ``window_days`` after it,
+    and the scan skips deliveries outside all windows.
     """
-    spark = feed.sparkSession
-    runs = spark.createDataFrame([(i + 1, t) for i, t in enumerate(run_times)], "_k int, _t string").select(
-        "_k", F.col("_t").cast("timestamp").alias("_t")
-    )
-    keyed = feed.filter(F.col("asset_pair").isNotNull() & F.col("time_period_start").isNotNull()).select(
-        *KEY, *VALUES, "fetched_at"
-    )
-    cond = (F.col("fetched_at") >= F.col("_t") - F.make_interval(days=F.lit(window_days))) & (F.col("fetched_at") < F.col("_t"))
-    hit = keyed.join(F.broadcast(runs), cond, "inner")
-    latest = F.max("fetched_at").over(Window.partitionBy(*KEY, "_k"))
-    chosen = hit.repartition("asset_pair").withColumn("_l", latest).filter(F.col("fetched_at") == F.col("_l"))
-    return chosen.select(*KEY, "_k", *VALUES, F.col("fetched_at").alias("updated_at")).dropDuplicates()
+    at = lambda t: F.lit(t).cast("timestamp")
+    span = F.make_interval(days=F.lit(window_days))
+    fetched = F.col("fetched_at")
+    runs = F.array(*[F.struct(F.lit(i + 1).alias("_k"), at(t).alias("at")) for i, t in enumerate(run_times)])
+    seen = F.filter(runs, lambda r: (fetched >= r["at"] - span) & (fetched < r["at"]))
+    keyed = feed.filter((fetched >= at(min(run_times)) - span) & (fetched < at(max(run_times)))).dropna(subset=KEY)
+    rows = keyed.select(*KEY, *VALUES, fetched.alias("updated_at"), F.explode(seen).alias("_run"))
+    return snap.one_row_per_key(rows.select(*KEY, F.col("_run._k").alias("_k"), *VALUES, "updated_at"), [*KEY, "_k"])
+
+
+class RunLog:
+    """The changes of each run at ``root``: a folder for each job, and in it one for each run that changed something."""
+
+    def __init__(self, spark: SparkSession, feed: DataFrame, root: str):
+        self.table = VersionedTable(spark, root)
+        fields = {f.name: f for f in feed.schema.fields}
+        self.schema = snap.snapshot_schema(T.StructType([fields[c] for c in [*KEY, *VALUES]]))
+
+    def last_run(self) -> int:
+        return self.table.current_version() or 0
+
+    def add(self, changes: DataFrame, before: int, last: int) -> None:
+        """Store the versions from ``scd2_changes`` of the runs after number ``before`` up to ``last``."""
+        opened = F.when(F.col("_opened") > 0, F.struct(F.col("_opened").alias("run"), F.lit(None).cast("timestamp").alias("valid_to")))
+        closed = F.when(F.col("_closed").isNotNull(), F.struct(F.col("_closed").alias("run"), "valid_to"))
+        rows = changes.withColumn("_change", F.explode(F.array_compact(F.array(opened, closed))))
+        rows = rows.withColumn("valid_to", F.col("_change.valid_to")).withColumn("run", F.col("_change.run") + before)
+        rows.select(*self.schema.fieldNames(), "run").write.mode("overwrite").partitionBy("run").parquet(self.table.version_path(last))
+
+    def read(self, run: int | None = None) -> DataFrame:
+        """The history as run number ``run`` left it, by default the last one."""
+        paths = [self.table.version_path(v) for v in self.table._versions()]
+        if not paths:
+            return self.table.spark.createDataFrame([], self.schema)
+        schema = T.StructType([*self.schema.fields, T.StructField("run", T.IntegerType())])
+        rows = self.table.spark.read.schema(schema).option("basePath", self.table.root).parquet(*paths)
+        rows = rows.filter(F.col("run") <= (run or self.last_run()))
+        newest = Window.partitionBy(*KEY, "scd_id").orderBy(F.col("run").desc(), F.col("valid_to").desc_nulls_last())
+        return rows.withColumn("_n", F.row_number().over(newest)).filter("_n = 1").select(*self.schema.fieldNames())
 
 
 def run_snapshots(
-    spark: SparkSession,
-    feed: DataFrame,
-    run_times: list[str],
-    root: str,
-    hard_deletes: bool = True,
-    runs_per_write: int = 7,
+    spark: SparkSession, feed: DataFrame, run_times: list[str], root: str, hard_deletes: bool = True, runs_per_job: int = 31
 ) -> DataFrame:
     """Apply the snapshot run of each time in ``run_times`` in order, from the stored state.
 
-    Runs are applied ``runs_per_write`` at a time (one Spark job each,
-    exactly equal to applying them one by one); the state is written after
-    each group with the number of the last applied run, so a stopped replay
-    resumes at the first unapplied run. ``runs_per_write=1`` writes after
-    every run.
+    One Spark job computes up to ``runs_per_job`` runs, exactly as if applied one
+    by one, and stores the changes of each run by itself. A stopped replay
+    resumes after the last job that finished.
     """
-    store = VersionedTable(spark, f"{root}/versions", history_schema(feed))
-    done = store.current_version() or 0
-    i = done
-    while i < len(run_times):
-        chunk = run_times[i : i + runs_per_write]
-        nxt = snap.scd2_runs(store.read(), presence(feed, chunk), chunk, KEY, hard_deletes)
-        i += len(chunk)
-        store.replace(nxt, version=i)
-        write_text(spark, f"{root}/last_run", chunk[-1])
-    return store.read().select(*KEY, "valid_from", *VALUES, "updated_at", "valid_to", "scd_id")
+    log = RunLog(spark, feed, f"{root}/versions")
+    done = log.last_run()
+    while done < len(run_times):
+        chunk = run_times[done : done + runs_per_job]
+        log.add(snap.scd2_changes(log.read(), presence(feed, chunk), chunk, KEY, hard_deletes), done, done + len(chunk))
+        done += len(chunk)
+    return log.read().select(*KEY, "valid_from", *VALUES, "updated_at", "valid_to", "scd_id")
 
 
 def daily_run_times(first_day: str, last_day: str, at: str = "09:00:00") -> list[str]:
     """One run time per day from ``first_day`` to ``last_day`` inclusive."""
     d0, d1 = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
     return [f"{d0 + dt.timedelta(days=i)} {at}" for i in range((d1 - d0).days + 1)]
-
-
-def last_applied_run(spark: SparkSession, root: str) -> str | None:
-    return read_text(spark, f"{root}/last_run")

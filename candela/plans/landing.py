@@ -20,6 +20,8 @@ def write_landed(landed: DataFrame, path: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("timestampFormat", TIME_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

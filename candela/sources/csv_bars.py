@@ -30,6 +30,8 @@ def write_csv_bars(df: DataFrame, path: str, compression: str | None = None) ->
         .option("escape", '"')
         .option("quote", '"')
         .option("timestampFormat", TIME_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if compression:
         writer = writer.option("compression", compression)

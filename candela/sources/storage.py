@@ -58,6 +58,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def move_in_order(spark: SparkSession, folder: str, target: str, first_number: int = 0) -> int:
+    """Move the Parquet files of ``folder`` to ``target`` by name, each a second newer than the one before.
+
+    File streams read the oldest files first. Returns the number that follows the last file's.
+    """
+    fs, to = _fs_path(spark, target)
+    fs.mkdirs(to)
+    files = sorted(name for name in list_children(spark, folder) if name.endswith(".parquet"))
+    for number, name in enumerate(files, first_number):
+        moved = _fs_path(spark, f"{target}/{number:09d}.parquet")[1]
+        fs.rename(_fs_path(spark, f"{folder}/{name}")[1], moved)
+        fs.setTimes(moved, 1_000_000_000_000 + 1000 * number, -1)
+    return first_number + len(files)
+
+
 class VersionedTable:
     """A Parquet table at ``root`` whose full replacements are atomic."""
 
@@ -104,6 +119,11 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(version))
 
+    def as_view(self, name: str) -> DataFrame:
+        """Make the current state readable as ``name`` in SQL and by ``spark.table``; call again after a replacement."""
+        self.read().createOrReplaceTempView(name)
+        return self.spark.table(name)
+
     def replace(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next state and return its number.
 

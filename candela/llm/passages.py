@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -172,18 +171,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("key"))
 
-    def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, ranges in zip(batch["text"], batch["ranges"]):
-                tokens = text.encode("utf-8", "replace").split()
+            counts, texts = [], []
+            for text, ranges in zip(batch.column(1), batch.column(2).to_pylist()):
+                tokens = text.as_buffer().to_pybytes().split()
                 keep = np.ones(len(tokens), bool)
-                for r in ranges if ranges is not None else ():
+                for r in ranges or ():
                     keep[r["start"] : r["end"]] = False
                 left = [tokens[i] for i in np.flatnonzero(keep).tolist()] if not keep.all() else tokens
-                out.append((len(tokens), len(tokens) - len(left), b" ".join(left).decode()))
-            yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept"]).assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", "n_words", "n_removed", "kept"]]
+                counts.append((len(tokens), len(tokens) - len(left)))
+                texts.append(b" ".join(left))
+            n_words, n_removed = (pa.array(x, pa.int64()) for x in (zip(*counts) if counts else ((), ())))
+            yield pa.RecordBatch.from_arrays([batch.column(0), n_words, n_removed, pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     ranges = repeated_ranges(rows, window)
     found = rows.join(ranges, "key", "left").select("doc_id", "text", "ranges")
-    return found.mapInPandas(kept, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string")
+    return found.mapInArrow(kept, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string")

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,13 +145,13 @@ def _stems(text: str | None) -> set[str]:
 def _counted(examples: DataFrame, found) -> DataFrame:
     """In how many toxic and other examples each string occurs that ``found`` returns for a text."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for toxic, texts in batch.groupby("toxic")["text"]:
-                counts = Counter(x for text in texts for x in found(text))
-                yield pd.DataFrame({"key": list(counts), "toxic": toxic, "n": list(counts.values())})
+            counts = Counter((x, toxic) for toxic, text in zip(*(c.to_pylist() for c in batch.columns)) for x in found(text))
+            columns = [pa.array([k for k, _ in counts], pa.string()), pa.array([t for _, t in counts], pa.int32()), pa.array(list(counts.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "toxic", "n"])
 
-    counted = examples.mapInPandas(run, "key string, toxic int, n long")
+    counted = examples.select("toxic", "text").mapInArrow(run, "key string, toxic int, n long")
     return counted.groupBy("key").agg(*[F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0)).alias(name) for name, label in (("bad", 1), ("good", 0))])
 
 
@@ -187,14 +187,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 5_000,
         entry, edits, quoted = map(int, row["key"].split())
         model.weights[entry, edits, bool(quoted)] = max(0.0, math.log(odds(row["bad"], row["good"])))
 
-    def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [model.features(model.matches(text)) for text in batch["text"]]
-            yield pd.DataFrame(rows, columns=["one", "total", "largest", "quoted"]).assign(toxic=batch["toxic"].to_numpy())
+            rows = [model.features(model.matches(text)) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["toxic", "x"])
 
-    rows = examples.mapInPandas(featured, "one double, total double, largest double, quoted double, toxic int").toPandas()
+    rows = examples.select("toxic", "text").mapInArrow(featured, "toxic int, x array<double>").collect()
     if n_bad and n_good:
-        x, y = rows.iloc[:, :4].to_numpy(), rows["toxic"].to_numpy()
+        x, y = np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows])
         model.coefficients = _logistic(x, y, np.where(y == 1, 1.0, usable.where("toxic = 0").count() / n_good)).tolist()
     return model
 
@@ -213,10 +213,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """``doc_id, score`` from 0 to 1 for every row; null and empty texts get the score of a text without matches."""
     parts = (model.entries, model.weights, model.coefficients)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ToxicityModel(*parts)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [own.score(text) for text in batch["text"]]})
+            scores = pa.array([own.score(text) for text in batch.column(1).to_pylist()], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")

@@ -93,5 +93,6 @@ TABLE_SCHEMAS = {
     "trade_ticks": TRADE_SCHEMA,
     "daily_bar_feed": FEED_SCHEMA,
     "hourly_bar_feed": FEED_SCHEMA,
+    "wide_bar_feed": FEED_SCHEMA,
     "bar_payloads": PAYLOAD_SCHEMA,
 }

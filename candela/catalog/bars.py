@@ -33,6 +33,14 @@ def dedupe_trades(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def hourly_gap_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly table with hours that no delivery brought built from trades, written and read back."""
+    delivered = ops.newest_bars(load(spark, root, "hourly_bar_feed"))
+    table = VersionedTable(spark, work_dir(spark, "hourly_repaired"))
+    table.replace(ops.fill_missing_hours(delivered, load(spark, root, "trade_ticks")))
+    return table.read()
+
+
 def _trade_bars_sql(unit: str) -> str:
     return f"""
 WITH t AS (SELECT DISTINCT * FROM trade_ticks WHERE price > 0)
@@ -59,3 +67,13 @@ SELECT date_trunc('day', time_period_start AT TIME ZONE 'UTC') AS time_period_st
 FROM hourly GROUP BY asset_pair, date_trunc('day', time_period_start AT TIME ZONE 'UTC')"""
 
 DEDUPE_TRADES_SQL = "SELECT DISTINCT * FROM trade_ticks"
+
+HOURLY_GAP_REPAIR_SQL = f"""
+WITH {HOURLY_BARS_CTE},
+spans AS (SELECT asset_pair, min(time_period_start) AS first_start, max(time_period_start) AS last_start FROM hourly GROUP BY asset_pair),
+built AS (SELECT * REPLACE (time_period_start AT TIME ZONE 'UTC' AS time_period_start, time_period_end AT TIME ZONE 'UTC' AS time_period_end) FROM ({BARS_HOURLY_SQL}))
+SELECT * EXCLUDE (fetched_at), 'feed' AS bar_source FROM hourly
+UNION ALL
+SELECT built.*, 'trades' FROM built JOIN spans USING (asset_pair)
+WHERE time_period_start BETWEEN first_start AND last_start
+  AND NOT EXISTS (SELECT 1 FROM hourly h WHERE h.asset_pair = built.asset_pair AND h.time_period_start = built.time_period_start)"""

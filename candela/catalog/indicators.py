@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.catalog.common import DAILY_BARS_CTE, HOURLY_BARS_CTE, daily_bars, hourly_bars
 from candela.operators import indicators as ind
+from candela.operators.correlation import return_correlation as correlations
 
 
 def moving_avg(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +51,11 @@ def price_change(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of the daily percent changes of every two series."""
+    return correlations(ind.price_change(daily_bars(spark, root)))
+
+
 def volume_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars whose volume is over twice the mean of the previous 30 bars."""
     return ind.volume_spikes(daily_bars(spark, root)).select(
@@ -178,3 +184,10 @@ SELECT asset_pair, time_period_start, price_close, ma_7, ma_30, vol_7, vol_30,
   CASE WHEN l = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1.0 + g / l) END AS rsi_14,
   price_close / nullif(volume_traded, 0) AS price_volume_ratio
 FROM w"""
+
+RETURN_CORRELATION_SQL = f"""
+WITH changes AS (SELECT asset_pair, date, max(change_pct) AS c FROM ({PRICE_CHANGE_SQL}) WHERE change_pct IS NOT NULL GROUP BY ALL)
+SELECT a.asset_pair AS asset_a, b.asset_pair AS asset_b, count(*) AS n_days,
+  CASE WHEN min(a.c) < max(a.c) AND min(b.c) < max(b.c) THEN corr(a.c, b.c) END AS correlation
+FROM changes a JOIN changes b ON a.date = b.date AND a.asset_pair < b.asset_pair
+GROUP BY a.asset_pair, b.asset_pair HAVING count(*) > 1"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candela.operators import quality as qa
 from candela.operators.staging import STAGED_COLUMNS, stage_daily_bars
 from candela.plans import analytics as an
+from candela.plans.daily import run_daily_analytics, run_from_responses
 from candela.plans.forecasting import refresh_forecast
 from candela.plans.ingest import feed_between, merged_daily_raw
 from candela.session import work_dir
@@ -60,11 +61,14 @@ def quality_gated_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_analytics(spark: SparkSession, root: str) -> DataFrame:
     """The daily analytics job; returns its quality report."""
-    from candela.plans.daily import run_daily_analytics
-
     return run_daily_analytics(spark, load(spark, root, "daily_bar_feed"), work_dir(spark, "daily_analytics")).report
 
 
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily run from API responses; returns the four indicator tables side by side."""
+    return run_from_responses(spark, load(spark, root, "bar_payloads"), work_dir(spark, "daily_run"))["indicators"].select(*an.WIDE_COLUMNS)
+
+
 def indicator_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the four indicator tables from stored daily bars; returns them side by side."""
     return an.refresh_indicators(spark, load(spark, root, "daily_bar_feed"), work_dir(spark, "indicators"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import merge as mg
 from candela.plans.ingest import feed_between
+from candela.plans.named import refresh_named_tables, table_summary
 from candela.schema import BAR_COLUMNS, BAR_SCHEMA
 from candela.session import work_dir
 from candela.sources import csv_bars
@@ -105,6 +106,15 @@ def csv_bar_load(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(F.col("payload_id").cast("long").alias("payload_id"), *BAR_COLUMNS)
 
 
+def tables_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Eight stored tables brought up to date twice, before and from 1 March, then summed up by name."""
+    daily, hourly = load(spark, root, "daily_bar_feed"), load(spark, root, "hourly_bar_feed")
+    path = work_dir(spark, "named_tables")
+    refresh_named_tables(spark, daily, hourly, path, end="2024-03-01 00:00:00")
+    refresh_named_tables(spark, daily, hourly, path, start="2024-03-01 00:00:00")
+    return table_summary(spark)
+
+
 MERGE_INSERT_ONLY_SQL = f"""
 WITH t AS (SELECT {_BARS} FROM daily_bar_feed WHERE fetched_at < TIMESTAMPTZ '2024-03-01 00:00:00+00'),
 b AS (SELECT {_BARS} FROM daily_bar_feed

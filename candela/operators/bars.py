@@ -78,3 +78,27 @@ def rollup_bars(bars: DataFrame, period: str = "day") -> DataFrame:
     ]
     out = bars.groupBy("asset_pair", start.alias("time_period_start")).agg(*aggs)
     return out.withColumn("time_period_end", _period_end(F.col("time_period_start"), period)).select(*BAR_COLUMNS)
+
+
+def newest_bars(deliveries: DataFrame) -> DataFrame:
+    """One row per keyed bar: that of its newest delivery."""
+    rest = [c for c in BAR_COLUMNS if c not in ("asset_pair", "time_period_start")]
+    newest = F.max(F.struct("fetched_at", *rest)).alias("newest")
+    keyed = deliveries.dropna(subset=["asset_pair", "time_period_start"])
+    return keyed.groupBy("asset_pair", "time_period_start").agg(newest).select("asset_pair", "time_period_start", "newest.*").select(*BAR_COLUMNS)
+
+
+def fill_missing_hours(bars: DataFrame, trades: DataFrame) -> DataFrame:
+    """Hourly ``bars`` plus bars built from ``trades`` for the hours that each series lacks, with ``bar_source``.
+
+    Only hours between a series' first and last bar are filled. The missing
+    hours are found first, so that only their trades are de-duplicated and
+    grouped.
+    """
+    key = ["asset_pair", "time_period_start"]
+    spans = bars.groupBy("asset_pair").agg(F.min("time_period_start").alias("first"), F.max("time_period_start").alias("last"))
+    hours = spans.select("asset_pair", "first", F.explode(F.sequence(F.date_trunc("hour", "first"), F.col("last"), F.expr("INTERVAL 1 hour"))).alias("time_period_start"))
+    missing = hours.filter("time_period_start >= first").select(*key).join(bars.select(*key), key, "left_anti")
+    of_missing = trades.withColumn("time_period_start", F.date_trunc("hour", "ts")).join(missing, key, "left_semi")
+    built = build_bars(of_missing.drop("time_period_start"), "hour")
+    return bars.withColumn("bar_source", F.lit("feed")).unionByName(built.withColumn("bar_source", F.lit("trades")))

@@ -22,6 +22,13 @@ class ForecastResult:
 
 def refresh_forecast(
     spark: SparkSession, daily_feed: DataFrame, root: str, horizon: int = 7, level: float = 0.95, view: str = "training_series"
+) -> ForecastResult:
+    """``forecast_bars`` for the first delivery of each bar in ``daily_feed``."""
+    return forecast_bars(spark, first_delivery_bars(daily_feed), root, horizon, level, view)
+
+
+def forecast_bars(
+    spark: SparkSession, bars: DataFrame, root: str, horizon: int = 7, level: float = 0.95, view: str = "training_series"
 ) -> ForecastResult:
     """Refit every series, score it, predict ``horizon`` days and replace the stored tables.
 
@@ -29,7 +36,7 @@ def refresh_forecast(
     metrics, predictions and final (actuals plus forecast) tables each replace
     their previous state atomically under ``root``.
     """
-    training = training_series(first_delivery_bars(daily_feed))
+    training = training_series(bars)
     training.createOrReplaceTempView(view)
     obs = fc.observations(spark.table(view))
     model_t = VersionedTable(spark, f"{root}/model")

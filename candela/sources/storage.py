@@ -73,6 +73,23 @@ def move_in_order(spark: SparkSession, folder: str, target: str, first_number: i
     return first_number + len(files)
 
 
+def name_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the Parquet files at ``path`` readable as ``name`` in the session's catalog.
+
+    A name that is there already moves on to ``path`` in one step and keeps its
+    columns; what it pointed to before stays on disk. With a shared metastore
+    the name holds for other sessions too.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by a table or view that owns its data")
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=spark.read.parquet(path).schema)
+    spark.catalog.refreshTable(name)
+
+
 class VersionedTable:
     """A Parquet table at ``root`` whose full replacements are atomic."""
 

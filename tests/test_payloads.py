@@ -22,6 +22,8 @@ BODIES = [
     (7, 200, "csv", HEADER + "\n" + LINE % "n/a" + "\n"),
     (8, 200, "csv", HEADER + "\n"),
     (9, 200, "csv", HEADER + "\n" + LINE % "1,2" + "\n"),
+    (10, 200, "json", "[" + BAR % ("1", "1") + "] and more"),
+    (11, 200, "json", BAR % ("1", "1")),
 ]
 
 
@@ -36,7 +38,7 @@ def payloads(spark):
 
 def test_reasons(spark):
     got = {r.payload_id: r.reason for r in pl.payload_errors(payloads(spark)).collect()}
-    assert got == {2: "bad_value", 3: "empty", 4: "malformed", 5: "http_status", 7: "bad_value", 8: "empty", 9: "malformed"}
+    assert got == {2: "bad_value", 3: "empty", 4: "malformed", 5: "http_status", 7: "bad_value", 8: "empty", 9: "malformed", 10: "malformed", 11: "malformed"}
 
 
 def test_json_rows_keep_bad_values_null(spark):
@@ -54,4 +56,4 @@ def test_landed_rows_are_tagged(spark):
     assert all(r.asset_pair == "EX_SPOT_AAA_USD" for r in rows)
     csv_vols = sorted([r.volume_traded for r in rows if r.payload_id == 6], key=lambda v: -1 if v is None else v)
     assert csv_vols == [None, 4.5]
-    assert errors.count() == 7
+    assert errors.count() == 9

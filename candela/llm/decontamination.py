@@ -76,7 +76,7 @@ def contaminated(
     reported. Rows that share an id count as one document.
     """
     windows = stored(benchmark_windows(items, item_id_col, item_text_col, width, min_literals))
-    item = windows.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"), F.first("tokens").alias("item_tokens"))
+    item = stored(windows.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"), F.first("tokens").alias("item_tokens")))
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     places = rows.select("doc_id", F.posexplode(let(marked_words(F.col("text")), lambda t: window_hashes(t, width))).alias("place", "h"))
@@ -86,10 +86,10 @@ def contaminated(
         F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("n"), F.max_by("shift", F.size("ats")).alias("shift")
     )
     found = stored(
-        found.join(broadcast_if_small(item.select("item_id", "n_windows", "item_tokens")), "item_id")
+        found.join(broadcast_if_small(item.select("item_id", "n_windows")), "item_id")
         .withColumn("coverage", F.col("n") / F.col("n_windows"))
         .where(F.col("coverage") >= min_coverage)
-        .select("doc_id", "item_id", "shift", "coverage", "item_tokens")
+        .select("doc_id", "item_id", "shift", "coverage")
     )
 
     def values(tokens: Column) -> Column:
@@ -97,7 +97,8 @@ def contaminated(
         pairs = F.transform(F.col("item_tokens"), lambda w, i: F.struct(w.alias("a"), F.when(i + F.col("shift") >= 0, F.get(tokens, i + F.col("shift"))).alias("b")))
         return F.array_distinct(F.filter(pairs, lambda p: is_slot(p["a"]) & is_slot(p["b"])))
 
-    texts = rows.join(broadcast_if_small(found), "doc_id")
+    # The finds grow with the corpus, so they are sent out without the items' words, which join afterwards.
+    texts = rows.join(broadcast_if_small(found), "doc_id").join(broadcast_if_small(item.select("item_id", "item_tokens"), 100_000), "item_id")
     pairs = texts.select("doc_id", "item_id", "coverage", let(marked_words(F.col("text")), values).alias("pairs"))
     return (
         pairs.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"]))))

@@ -1,10 +1,13 @@
 """Quality rules: base counts per document and divergence from language references.
 
 A reference of a language is the mean histogram over its documents, one over
-character classes and one over the language's most common function words. A
-document whose own histogram is far from its language's reference (by
-Jensen-Shannon distance, 0 to 1) is rejected; a histogram with too few
-observations is not judged, since short texts diverge by chance.
+character classes, one over the language's most common function words and one
+over common and all other words. A document whose own histogram is far from its
+language's reference (by Jensen-Shannon distance, 0 to 1) is rejected; a
+histogram with too few observations is not judged, since short texts diverge by
+chance. Menus, tables and word lists hold hardly any function words, so the last
+histogram only rejects texts with fewer of them than the reference. It counts the
+function words of all listed languages, for texts that mix languages.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ COMMON_WORDS = {
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no", "una", "su", "para", "es", "al"],
 }
 
+ANY_COMMON = sorted(set().union(*COMMON_WORDS.values()))
+
 # Character classes in the order they are counted: what one class matches is not seen by the next.
 CHAR_CLASSES = ["[a-z]+", "[A-Z]+", "[.,;:!?'\"()-]+", "[0-9]+", "\\p{L}+"]
 
@@ -106,7 +111,7 @@ def js_distance(p: Column, q: Column) -> Column:
 
 
 def quality_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One narrow row per document: base counts and the two histograms.
+    """One narrow row per document: base counts and the three histograms.
 
     A null text counts as empty. A null or unlisted language counts as
     ``other``, which has character shares but no common words.
@@ -121,7 +126,10 @@ def quality_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 (F.length(rest) - F.length(F.regexp_replace(rest, SYMBOLS, ""))).cast("long").alias("n_symbols"),
                 repeated_window_words(tokens).alias("n_repeat_words"),
                 char_histogram(F.length(chars), rest).alias("char_counts"),
-                word_histogram(tokens, lang).alias("word_counts"),
+                let(F.filter(tokens, lambda w: w.isin(ANY_COMMON)), lambda hits: F.struct(
+                    word_histogram(hits, lang).alias("word_counts"),
+                    F.array(F.size(hits), F.size(tokens) - F.size(hits)).alias("common_counts"),
+                )).alias("common"),
             ))
 
         return let(F.array_join(tokens, ""), counts)
@@ -131,20 +139,20 @@ def quality_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         lang.alias("lang"),
         repeated_lines(F.col(text_col)).alias("n_dup_lines"),
         let(words(F.col(text_col)), features).alias("f"),
-    ).select("doc_id", "lang", "f.n_words", "f.word_chars", "f.n_symbols", "n_dup_lines", "f.n_repeat_words", "f.char_counts", "f.word_counts")
+    ).select("doc_id", "lang", "f.n_words", "f.word_chars", "f.n_symbols", "n_dup_lines", "f.n_repeat_words", "f.char_counts", "f.common.*")
 
 
 def language_references(features: DataFrame) -> DataFrame:
-    """Per language, the mean character-class and common-word shares over its documents.
+    """Per language, the mean shares of character classes, of each common word and of all common words over its documents.
 
     There is one row per listed language and one for all others, so the table
     has a fixed bound whatever the corpus.
     """
     mean = lambda name, n: F.array(*[F.avg(F.get(F.col(name), F.lit(i))) for i in range(n)])
     return (
-        features.select("lang", shares(F.col("char_counts")).alias("c"), shares(F.col("word_counts")).alias("w"))
+        features.select("lang", *[shares(F.col(f"{name}_counts")).alias(name) for name in ("char", "word", "common")])
         .groupBy("lang")
-        .agg(mean("c", len(CHAR_CLASSES) + 1).alias("char_shares"), mean("w", len(COMMON_WORDS["en"])).alias("word_shares"))
+        .agg(mean("char", len(CHAR_CLASSES) + 1).alias("char_shares"), mean("word", len(COMMON_WORDS["en"])).alias("word_shares"), mean("common", 2).alias("common_shares"))
     )
 
 
@@ -159,25 +167,37 @@ def judge_quality(
     max_word_distance: float = 0.8,
     min_chars: int = 200,
     min_common_words: int = 20,
+    max_common_distance: float = 0.15,
+    min_judged_words: int = 50,
 ) -> DataFrame:
     """Base counts, distances to the language reference and the verdict, one row per row of ``docs``.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeat_percent`` of their words in repeated three-word windows. The
     others are kept unless a histogram with enough observations is too far from
-    the reference. Columns of ``docs`` beyond the three named ones are ignored.
+    the reference. ``common_distance`` compares how many words are common ones; it
+    is judged in every text of a listed language with ``min_judged_words`` words.
+    Columns of ``docs`` beyond the three named ones are ignored.
     """
     features = stored(quality_features(docs, id_col, text_col, lang_col))
     judged = features.join(F.broadcast(language_references(features)), "lang", "left")
     distance = lambda own, ref: js_distance(shares(F.col(own)), F.col(ref))
     total = F.aggregate("word_counts", F.lit(0).cast("long"), lambda s, x: s + x)
+    fewer = (F.col("lang") != OTHER) & (F.get("common_counts", F.lit(0)) < F.get("common_shares", F.lit(0)) * F.col("n_words"))
     far = lambda d, most, enough: F.coalesce((F.col(d) > most) & enough, F.lit(False))
     return (
         judged.withColumns({
             "char_distance": distance("char_counts", "char_shares"),
             "word_distance": distance("word_counts", "word_shares"),
+            "common_distance": distance("common_counts", "common_shares"),
             "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
         })
-        .withColumn("kept", ~F.col("base_failed") & ~far("char_distance", max_char_distance, F.col("word_chars") >= min_chars) & ~far("word_distance", max_word_distance, total >= min_common_words))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance", "lang")
+        .withColumn(
+            "kept",
+            ~F.col("base_failed")
+            & ~far("char_distance", max_char_distance, F.col("word_chars") >= min_chars)
+            & ~far("word_distance", max_word_distance, total >= min_common_words)
+            & ~far("common_distance", max_common_distance, fewer & (F.col("n_words") >= min_judged_words)),
+        )
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance", "common_distance", "lang")
     )

@@ -68,6 +68,15 @@ def test_distance_rejects_what_is_unlike_its_language(spark):
     assert [r.doc_id for r in got.where("NOT kept").collect()] == [90]
 
 
+def test_long_texts_without_common_words_go(spark):
+    """A menu made up for the test has the letters of its language but none of its function words."""
+    texts = [(i, " ".join(random.Random(i).choices(["the", "of", "river", "and", "house", "green", "stone", "walks"], k=60 + i)), "en") for i in range(40)]
+    menu = [(90, " ".join(random.Random(90).choices(["river", "house", "green", "stone", "walks"], k=900)), "en")]
+    other = [(91, menu[0][1], "xx")]
+    got = quality.judge_quality(spark.createDataFrame(texts + menu + other, "doc_id long, text string, lang string"), max_repeat_percent=100)
+    assert [r.doc_id for r in got.where("NOT kept").collect()] == [90]
+
+
 def test_fingerprints_and_groups(docs):
     def fingerprint(text):
         words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))

@@ -2,16 +2,18 @@
 
 Texts are reduced to templates: every number, name and unit becomes a typed
 placeholder. Windows of template words are joined by their hash with those of
-the benchmark items. A document counts as contaminated by an item when enough of
+the benchmark items, and so are windows that keep the names as lower-case words,
+which finds copies in other upper and lower case. A document counts as contaminated by an item when enough of
 the item's windows occur in it and the placeholders were refilled consistently:
 one value of the item always became the same value in the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.llm.quality import ANY_COMMON
 from candela.llm.text import broadcast_if_small, let, positions, stored, words
 
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"  # stand before a value of the type, and alone for the placeholder
@@ -24,36 +26,57 @@ UNITS = [
 def marked_words(text: Column) -> Column:
     """Lower-case words without punctuation, those that are a number, name or unit behind their type's mark.
 
-    A name is a capitalised word inside a sentence; a unit is a listed word after a number.
+    A name is a capitalised word, wherever it stands in its sentence, that is no
+    common function word; a unit is a listed word after a number.
     """
-    plain = F.regexp_replace(text, f"[{NUMBER}{NAME}{UNIT}]", "")
-    named = F.regexp_replace(plain, "(?<=[\\p{L}\\p{N},;] )(?=\\p{Lu})", NAME)
-    numbered = F.regexp_replace(named, "(?<![\\p{L}\\p{N}.,])(?=[0-9])", NUMBER)
-    units = "|".join(sorted(UNITS, key=len, reverse=True))
-    united = F.regexp_replace(numbered, f"(?<=[0-9] )(?=(?:{units})(?![\\p{{L}}\\p{{N}}]))", UNIT)
-    return words(F.lower(F.regexp_replace(united, f"[^\\p{{L}}\\p{{N}}\\s{NUMBER}{NAME}{UNIT}]+", "")))
+    plain = F.regexp_replace(text, "[^\\p{L}\\p{N}\\s]+", "")
+    named = F.regexp_replace(plain, f"(?<!\\S)(?=\\p{{Lu}})(?!(?iu:{'|'.join(ANY_COMMON)})(?!\\S))", NAME)
+    numbered = F.regexp_replace(F.lower(named), "(?<!\\S)(?=[0-9])", NUMBER)
+    units = "|".join(sorted((u.replace("/", "") for u in UNITS), key=len, reverse=True))
+    return words(F.regexp_replace(numbered, f"(?<=[0-9]\\s{{1,3}})(?=(?:{units})(?!\\S))", UNIT))
 
 
 def is_slot(word: Column) -> Column:
     return word < "\u0004"
 
 
-def template(tokens: Column) -> Column:
-    """``tokens`` with typed placeholders for marked values."""
-    return F.transform(tokens, lambda w: F.when(is_slot(w), F.left(w, F.lit(1))).otherwise(w))
+def is_name(word: Column) -> Column:
+    return word.startswith(NAME)
 
 
 def window_hashes(tokens: Column, width: int) -> Column:
-    """A hash for each run of ``width`` template words, in order."""
-    return let(template(tokens), lambda t: F.transform(positions(F.size(t) - width + 1), lambda i: F.xxhash64(F.slice(t, i + 1, width))))
+    """``typed, cased`` for each run of ``width`` words, in order.
+
+    ``typed`` is a hash of the words with placeholders for all marked values. In
+    ``cased`` names are words like any other, so upper and lower case don't change it.
+    """
+    kind = lambda w: F.ascii(w).cast("long")
+    typed = F.transform(tokens, lambda w: F.when(is_slot(w), kind(w)).otherwise(F.xxhash64(w)))
+    cased = F.transform(tokens, lambda w: F.when(is_name(w), F.xxhash64(F.substring(w, 2, 1_000_000))).when(is_slot(w), kind(w)).otherwise(F.xxhash64(w)))
+    run = lambda hashes, i: F.xxhash64(F.slice(hashes, i + 1, width))
+    return let(F.struct(typed.alias("t"), cased.alias("c")), lambda x: F.transform(
+        positions(F.size(x["t"]) - width + 1), lambda i: F.struct(run(x["t"], i).alias("typed"), run(x["c"], i).alias("cased"))
+    ))
+
+
+def each_hash(windows: DataFrame) -> DataFrame:
+    """``windows`` with a row for each different hash ``h`` of its column ``w``."""
+    return windows.withColumn("h", F.explode(F.array_distinct(F.array("w.typed", "w.cased")))).drop("w")
 
 
 def benchmark_windows(items: DataFrame, id_col: str, text_col: str, width: int, min_literals: int) -> DataFrame:
-    """``item_id, tokens, n_windows, at, h`` for the windows that hold at least ``min_literals`` plain words."""
+    """``item_id, tokens, at, h`` for the windows that hold at least ``min_literals`` plain words.
+
+    Where an item has no such window, its names count as plain words.
+    """
     tokens = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item_id"), marked_words(F.col(text_col)).alias("tokens"))
-    windows = tokens.select("item_id", "tokens", F.posexplode(window_hashes(F.col("tokens"), width)).alias("at", "h"))
-    literals = F.size(F.filter(F.slice("tokens", F.col("at") + 1, F.lit(width)), lambda w: ~is_slot(w)))
-    return windows.where(literals >= min_literals)
+    windows = tokens.select("item_id", "tokens", F.posexplode(window_hashes(F.col("tokens"), width)).alias("at", "w"))
+    literals = lambda plain: F.size(F.filter(F.slice("tokens", F.col("at") + 1, F.lit(width)), plain)) >= min_literals
+    judged = windows.withColumns({"refillable": literals(lambda w: ~is_slot(w)), "telling": literals(lambda w: ~is_slot(w) | is_name(w))})
+    any_refillable = F.max("refillable").over(Window.partitionBy("item_id"))
+    chosen = judged.withColumn("any_refillable", any_refillable).where(F.when(F.col("any_refillable"), F.col("refillable")).otherwise(F.col("telling")))
+    with_hash = chosen.withColumn("w", F.when(F.col("refillable"), F.col("w")).otherwise(F.struct(F.col("w.cased").alias("typed"), F.col("w.cased").alias("cased"))))
+    return each_hash(with_hash.select("item_id", "tokens", "at", "w"))
 
 
 def contaminated(
@@ -79,7 +102,7 @@ def contaminated(
     item = stored(windows.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"), F.first("tokens").alias("item_tokens")))
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
-    places = rows.select("doc_id", F.posexplode(let(marked_words(F.col("text")), lambda t: window_hashes(t, width))).alias("place", "h"))
+    places = each_hash(rows.select("doc_id", F.posexplode(let(marked_words(F.col("text")), lambda t: window_hashes(t, width))).alias("place", "w")))
     hits = places.join(broadcast_if_small(windows.select("h", "item_id", "at")), "h")
     runs = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("ats"))
     found = runs.groupBy("doc_id", "item_id").agg(

@@ -157,6 +157,16 @@ def test_contaminated_documents(spark):
     assert contaminated(docs, items.limit(0)).count() == contaminated(docs.limit(0), items).count() == 0
 
 
+def test_copies_with_other_names_at_sentence_starts_or_in_other_case(spark):
+    """The questions are made up for the test."""
+    question = "Alice has 5 apples. Alice buys 3 more at the shop. Alice then gives 2 to her brother. How many apples does Alice have in May?"
+    named = "Last June Anna met Bob, Carl and Dora near Rome, where Emil sold them 7 old maps of Paris and Vienna"
+    texts = [question.replace("Alice", "Carol").replace("5", "7"), question.lower(), question.upper(), named.lower(), named.upper(), prose(12, 50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, question), (2, named)], "item_id long, text string")
+    assert rows_of(contaminated(docs, items), "doc_id", "item_id", "refilled") == [(0, 1, True), (1, 1, False), (2, 1, False), (3, 2, False), (4, 2, False)]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     """All personal data here is made up."""
     values = ["bob.x7@mail4.example.com", "+1 (974) 555-3436", "4283648832092189", "4283-6488-3209-2189", "43.21.141.162", "2023-05-14", "14.05.2023", "078-05-1120", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"]

@@ -4,8 +4,11 @@ Texts are reduced to templates: every number, name and unit becomes a typed
 placeholder. Windows of template words are joined by their hash with those of
 the benchmark items, and so are windows that keep the names as lower-case words,
 which finds copies in other upper and lower case. A document counts as contaminated by an item when enough of
-the item's windows occur in it and the placeholders were refilled consistently:
-one value of the item always became the same value in the document.
+the item's windows occur in it and the placeholders in them were refilled
+consistently: one value of the item always became the same value in the copy.
+Windows at one distance from their place in the item belong together; words added
+to or dropped from a copy split it into several such runs, and runs that refill
+the item differently belong to different copies.
 """
 
 from __future__ import annotations
@@ -79,6 +82,21 @@ def benchmark_windows(items: DataFrame, id_col: str, text_col: str, width: int,
     return each_hash(with_hash.select("item_id", "tokens", "at", "w"))
 
 
+def agreeing_runs(runs: Column) -> Column:
+    """For each of ``runs``, the ``ats`` and value ``pairs`` of it and all runs that agree with it, the largest first.
+
+    A run agrees when no value of the item stands for two values in the pairs so far.
+    """
+    clash = lambda pairs, more: F.exists(more, lambda p: F.exists(pairs, lambda q: (p["a"] == q["a"]) & (p["b"] != q["b"])))
+
+    def add(copy: Column, run: Column) -> Column:
+        joined = F.struct(F.array_union(copy["ats"], run["ats"]).alias("ats"), F.array_union(copy["pairs"], run["pairs"]).alias("pairs"))
+        return F.when(clash(copy["pairs"], run["pairs"]), copy).otherwise(joined)
+
+    ordered = F.reverse(F.array_sort(F.transform(runs, lambda x: F.struct(F.size(x["ats"]).alias("n"), x["ats"].alias("ats"), x["pairs"].alias("pairs")))))
+    return let(ordered, lambda all_runs: F.transform(all_runs, lambda first: F.aggregate(all_runs, F.struct(first["ats"].alias("ats"), first["pairs"].alias("pairs")), add)))
+
+
 def contaminated(
     docs: DataFrame,
     items: DataFrame,
@@ -92,39 +110,41 @@ def contaminated(
 ) -> DataFrame:
     """``doc_id, item_id, coverage, refilled``: the items found in each contaminated document.
 
-    ``coverage`` is the share of the item's windows that the document holds, at
-    least ``min_coverage``; ``refilled`` tells that some value was changed.
+    ``coverage`` is the share of the item's windows that the document holds with
+    consistent values, at least ``min_coverage``; ``refilled`` tells that some value was changed.
     Clean documents have no row. Items shorter than a window are too general to
     be searched. Null texts hold nothing, and rows without an id are not
     reported. Rows that share an id count as one document.
     """
     windows = stored(benchmark_windows(items, item_id_col, item_text_col, width, min_literals))
     item = stored(windows.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"), F.first("tokens").alias("item_tokens")))
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    text = F.col(text_col)
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("row"), text.alias("text"))
 
-    places = each_hash(rows.select("doc_id", F.posexplode(let(marked_words(F.col("text")), lambda t: window_hashes(t, width))).alias("place", "w")))
+    places = each_hash(rows.select("doc_id", "row", F.posexplode(let(marked_words(F.col("text")), lambda t: window_hashes(t, width))).alias("place", "w")))
     hits = places.join(broadcast_if_small(windows.select("h", "item_id", "at")), "h")
-    runs = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("ats"))
-    found = runs.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("n"), F.max_by("shift", F.size("ats")).alias("shift")
-    )
-    found = stored(
-        found.join(broadcast_if_small(item.select("item_id", "n_windows")), "item_id")
-        .withColumn("coverage", F.col("n") / F.col("n_windows"))
-        .where(F.col("coverage") >= min_coverage)
-        .select("doc_id", "item_id", "shift", "coverage")
-    )
+    runs = hits.groupBy("doc_id", "item_id", "row", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("ats"))
+    found = runs.groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("row", "shift", "ats")).alias("runs"))
+    n_held = F.size(F.array_distinct(F.flatten("runs.ats")))
+    found = stored(found.join(broadcast_if_small(item.select("item_id", "n_windows")), "item_id").where(n_held / F.col("n_windows") >= min_coverage))
 
     def values(tokens: Column) -> Column:
-        """Pairs of an item's value and the document's value in the same slot."""
-        pairs = F.transform(F.col("item_tokens"), lambda w, i: F.struct(w.alias("a"), F.when(i + F.col("shift") >= 0, F.get(tokens, i + F.col("shift"))).alias("b")))
-        return F.array_distinct(F.filter(pairs, lambda p: is_slot(p["a"]) & is_slot(p["b"])))
-
-    # The finds grow with the corpus, so they are sent out without the items' words, which join afterwards.
-    texts = rows.join(broadcast_if_small(found), "doc_id").join(broadcast_if_small(item.select("item_id", "item_tokens"), 100_000), "item_id")
-    pairs = texts.select("doc_id", "item_id", "coverage", let(marked_words(F.col("text")), values).alias("pairs"))
-    return (
-        pairs.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"]))))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("coverage").alias("coverage"), F.max(F.exists("pairs", lambda p: p["a"] != p["b"])).alias("refilled"))
+        """Pairs of an item's value and the document's value of the same type in the same slot of a window that matched."""
+        inside = F.array_distinct(F.flatten(F.transform("ats", lambda at: F.sequence(at, at + width - 1))))
+        pairs = F.transform(inside, lambda i: F.struct(F.get("item_tokens", i).alias("a"), F.get(tokens, i + F.col("shift")).alias("b")))
+        return F.array_distinct(F.filter(pairs, lambda p: is_slot(p["a"]) & (F.left(p["a"], F.lit(1)) == F.left(p["b"], F.lit(1)))))
+
+    # The finds grow with the corpus, so only the ids are sent out to pick the texts; runs and words join afterwards.
+    texts = rows.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", "row", marked_words(F.col("text")).alias("tokens"))
+    each_run = found.select("doc_id", "item_id", "n_windows", F.explode("runs").alias("run")).select("doc_id", "item_id", "n_windows", "run.*")
+    pairs = (
+        each_run.join(texts.dropDuplicates(["doc_id", "row"]), ["doc_id", "row"])
+        .join(broadcast_if_small(item.select("item_id", "item_tokens"), 100_000), "item_id")
+        .select("doc_id", "item_id", "n_windows", "ats", let(F.col("tokens"), values).alias("pairs"))
     )
+    consistent = pairs.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"]))))
+    copies = consistent.groupBy("doc_id", "item_id", "n_windows").agg(F.collect_list(F.struct("ats", "pairs")).alias("runs"))
+    best = copies.select("doc_id", "item_id", "n_windows", F.array_max(F.transform(agreeing_runs(F.col("runs")), lambda c: F.struct(
+        F.size(c["ats"]).alias("n"), F.exists(c["pairs"], lambda p: p["a"] != p["b"]).alias("refilled")
+    ))).alias("best"))
+    return best.select("doc_id", "item_id", (F.col("best.n") / F.col("n_windows")).alias("coverage"), "best.refilled").where(F.col("coverage") >= min_coverage)

@@ -167,6 +167,20 @@ def test_copies_with_other_names_at_sentence_starts_or_in_other_case(spark):
     assert rows_of(contaminated(docs, items), "doc_id", "item_id", "refilled") == [(0, 1, True), (1, 1, False), (2, 1, False), (3, 2, False), (4, 2, False)]
 
 
+def test_copies_with_a_word_more_or_less_and_several_copies(spark):
+    """The question is made up for the test."""
+    question = "at noon the baker mixed 12 kg of flour with 7 litres of warm water and then he put 12 kg of dough into the big oven while his son cleaned 30 trays and carried them back to the old shop near the bridge"
+    tokens = question.split()
+    added = [" ".join([*tokens[:i], "really", *tokens[i:]]) for i in range(1, len(tokens))]
+    dropped = [" ".join(tokens[:i] + tokens[i + 1 :]) for i in range(len(tokens))]
+    other = question.replace("12", "15").replace("30", "31")
+    inconsistent = question.replace("12 kg of flour", "15 kg of flour")
+    texts = [*added, *dropped, other + " " + question, inconsistent + " " + question, inconsistent]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert rows_of(contaminated(docs, items), "doc_id") == sorted([(i,) for i in range(len(texts) - 1)], key=repr)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     """All personal data here is made up."""
     values = ["bob.x7@mail4.example.com", "+1 (974) 555-3436", "4283648832092189", "4283-6488-3209-2189", "43.21.141.162", "2023-05-14", "14.05.2023", "078-05-1120", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"]

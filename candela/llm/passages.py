@@ -6,7 +6,9 @@ with one anchor only has to be compared with the other stretches of that anchor.
 Stretches with an anchor that occurs nowhere else are done. Equal stretches are
 counted before they are sent on, and only one of each goes to its shard. A shard
 holds whole anchors and is indexed with an FM-index, against which its stretches
-are streamed to find the windows that occur again.
+are streamed to find the windows that occur again. An anchor that occurs very
+often, as in a footer with other text around it each time, could outgrow a shard:
+its windows are counted one by one, by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from candela.llm.text import stored, words
 
 ANCHOR_WORDS = 8
 SHARD_WORDS = 1_000_000
+COMMON_ANCHOR = 2_000  # occurrences from which the windows of an anchor are counted one by one
 RANGES = "array<struct<start:int,end:int>>"
 
 
@@ -69,7 +72,7 @@ def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types.values())], list(types))
 
 
-def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, window: int, common_anchor: int = COMMON_ANCHOR) -> DataFrame:
     """``key, ranges``: the word ranges of each document that are covered by a repeated window.
 
     ``docs`` has ``key`` and ``text``; more columns may be there. Documents without such a window have no row.
@@ -88,9 +91,23 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
         columns = dict(zip(batch.schema.names, batch.columns))
         for key, h, wanted in zip(columns["key"].to_pylist(), _hashes(columns["words"]), columns["wanted"].to_pylist()):
             for s in wanted:
+                if s["common"]:
+                    continue
                 codes = h[s["start"] : s["start"] + s["size"]].tobytes()
                 yield s["anchor"], xxhash.xxh64_intdigest(codes) - (1 << 63), key, s["start"], codes
 
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Document, first word and digest of each window with a common anchor."""
+        for batch in batches:
+            columns, rows = dict(zip(batch.schema.names, batch.columns)), []
+            for key, h, wanted in zip(columns["key"].to_pylist(), _hashes(columns["words"]), columns["wanted"].to_pylist()):
+                codes = h.tobytes()
+                for s in wanted:
+                    if s["common"]:
+                        starts = range(s["start"], s["start"] + s["size"] - window + 1)
+                        rows += [(key, i, xxhash.xxh64_intdigest(codes[8 * i : 8 * (i + window)]) - (1 << 63)) for i in starts]
+            yield _batch(rows, {"key": pa.int64(), "start": pa.int32(), "digest": pa.int64()})
+
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _batch([x[:4] for x in cut(batch)], {"anchor": pa.int64(), "stretch": pa.int64(), "key": pa.int64(), "start": pa.int32()})
@@ -145,16 +162,21 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
 
     hashed = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
     places = docs.select("key", hashed.alias("words")).mapInArrow(anchored, "anchor long, key long, start int, size int, times int")
-    again = places.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    wanted = stored(places.join(again, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("wanted")))
+    again = places.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor", (F.col("times") >= common_anchor).alias("common"))
+    wanted = stored(places.join(again, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size", "common")).alias("wanted")))
     # All columns of docs are read, so that this join and the caller's can share one shuffle of the texts.
-    passages = docs.join(wanted, "key").select(*docs.columns, hashed.alias("words"), "wanted").drop("text")
+    cut_from = lambda wanted: docs.join(wanted, "key").select(*docs.columns, hashed.alias("words"), "wanted").drop("text")
+    passages = cut_from(wanted)
     different = passages.mapInArrow(counted, "anchor long, stretch long, codes binary, copies long")
     shards = different.repartition("anchor").sortWithinPartitions("anchor", "stretch")
     found = shards.mapInArrow(searched, f"anchor long, stretch long, ranges {RANGES}")
     held = passages.mapInArrow(placed, "anchor long, stretch long, key long, start int").join(found, ["anchor", "stretch"])
     own = F.transform("ranges", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), (F.col("start") + r["end"]).alias("end")))
-    return held.groupBy("key").agg(F.flatten(F.collect_list(own)).alias("ranges"))
+    windows = stored(cut_from(wanted.where(F.exists("wanted", lambda s: s["common"]))).mapInArrow(single, "key long, start int, digest long"))
+    repeated = windows.groupBy("digest").count().where("count > 1").select("digest")
+    alone = F.array(F.struct("start", (F.col("start") + window).alias("end")))
+    ranges = held.select("key", own.alias("own")).union(windows.join(repeated, "digest").select("key", alone.alias("own")))
+    return ranges.groupBy("key").agg(F.flatten(F.collect_list("own")).alias("ranges"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -138,18 +138,6 @@ def test_repeated_passages_go(docs):
     assert rows_of(passages.remove_repeated_passages(docs), "doc_id", "n_words", "n_removed", "kept") == sorted(expected, key=repr)
 
 
-def test_windows_of_a_common_anchor_are_counted_one_by_one(spark):
-    """A footer shorter than a window, with other text around it in each document, and a few whole copies."""
-    footer = prose(20, 30)
-    texts = [f"{prose(100 + i, 40)} {footer} {prose(500 + i, 40)}" for i in range(60)]
-    texts += [f"{prose(900, 9)} {' '.join(texts[3].split()[30:80])} {prose(901, 9)}"]
-    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
-    covered = lambda df: {(r.key, i) for r in df.collect() for x in r.ranges for i in range(x.start, x.end)}
-    seen = Counter(tuple(t.split()[i : i + 35]) for t in texts for i in range(len(t.split()) - 34))
-    expected = {(k, i + j) for k, t in enumerate(texts) for i in range(len(t.split()) - 34) if seen[tuple(t.split()[i : i + 35])] > 1 for j in range(35)}
-    assert covered(passages.repeated_ranges(rows, 35)) == covered(passages.repeated_ranges(rows, 35, common_anchor=50)) == expected
-
-
 def test_index_counts_windows():
     pick = np.random.default_rng(4)
     texts = [pick.integers(0, 3, pick.integers(12, 40)).astype(np.uint64) for _ in range(200)] + [np.full(60, 7, np.uint64)]

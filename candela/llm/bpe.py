@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = (1 << 20) - 1  # stands between pieces and joins with nothing
 RANKS_AT_ONCE = 256  # merges whose places are sorted out of the waiting ones together
-KNOWN_PIECES = 500_000  # pieces remembered by a task before it starts afresh
+KNOWN_PIECES = 100_000  # pieces remembered by a task before it starts afresh
 
 
 def read_ranks(path: str) -> tuple[bytes, ...]:
@@ -140,17 +141,14 @@ def _coder(tokens: tuple[bytes, ...]) -> MergeReplay:
     return MergeReplay(tokens)
 
 
-def _in_parts(texts: list[str], most: int = 12_000_000) -> Iterator[list[str]]:
-    """``texts`` in runs of about ``most`` characters, so that memory doesn't grow with the batch."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= most:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def _in_parts(texts: pa.StringArray, most: int = 1_000_000) -> Iterator[list[str]]:
+    """``texts`` in runs of about ``most`` bytes, so that memory doesn't grow with the batch."""
+    start, size = 0, 0
+    for end, length in enumerate(pc.binary_length(texts).to_pylist(), 1):
+        size += length
+        if size >= most or end == len(texts):
+            yield texts.slice(start, end - start).to_pylist()
+            start, size = end, 0
 
 
 def encode_documents(docs: DataFrame, rank_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,13 +166,14 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, id_col: str
         coder = _coder(shared.value)
         for batch in batches:
             done = 0
-            for texts in _in_parts(batch.column(1).to_pylist()):
+            for texts in _in_parts(batch.column(1)):
                 ids = coder.encode(texts)
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 decoded = pa.array([coder.decode(x) for x in ids], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), tokens, decoded], ["doc_id", "ids", "decoded"])
                 done += len(texts)
+        coder.known = {}  # the worker lives on between tasks
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")

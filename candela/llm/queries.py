@@ -5,17 +5,22 @@ Each query takes a session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.bpe import token_digests
 from candela.llm.decontamination import contaminated
+from candela.llm.packing import pack_documents
 from candela.llm.passages import remove_repeated_passages
 from candela.llm.pseudonyms import pseudonymise
 from candela.llm.quality import judge_quality
 from candela.llm.simhash import near_duplicates
 from candela.llm.toxicity import fit_toxicity, score_toxicity
 from candela.llm.url_rules import judge_urls
+from candela.llm.vector_codes import encode_vectors, fit_codebooks, with_label_error
+from candela.llm.vectors import whole_vectors
 from candela.sources.tables import table_path
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -70,3 +75,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document lie in passages that repeat, and a digest of the rest."""
     left = remove_repeated_passages(_table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A code of 16 bytes for every vector, what it loses, and a digest of the codebooks."""
+    vectors = whole_vectors(_table(spark, root, "embeddings"), "embedding")
+    codebooks = fit_codebooks(vectors)
+    if codebooks is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flatten().tolist())).encode()).hexdigest()
+    coded = with_label_error(encode_vectors(vectors, codebooks))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document, or of its pieces, in training sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, root, "documents"))

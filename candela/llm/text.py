@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.session import ensure_checkpoint_dir
+from candela.session import ensure_checkpoint_dir, work_dir
 
 # Words are runs of anything but the ASCII space and the control characters tab to carriage return.
 SPACES = "[ \\t-\\r]+"
@@ -38,6 +38,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read again, so that Spark knows its size when it plans joins."""
+    path = work_dir(df.sparkSession, "text")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``most_rows`` rows, else as it is, for a shuffled join.
 

@@ -13,6 +13,7 @@ taken apart and their pieces cut to fill the others.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 from bisect import insort
 from collections import defaultdict
@@ -21,6 +22,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,7 +34,11 @@ from candela.llm.text import written
 CAPACITY = 2048
 END_ID = 1  # follows the ids of every document
 SMALLEST_GAP = 32  # room for fewer tokens is left empty rather than filled with a cut piece
-KNOWN_WORDS = 200_000  # words whose ids a task remembers before it starts afresh
+WORD_END, BETWEEN = "\x01", "\x02"  # mark the end of a piece of a word, and of a word in a list of words
+PLAIN = regex.compile("[\t\n\r!-~¡-ɏ]*")  # words without marks, and the same in every normal form
+PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^\s\p{{L}}\p{{N}}{BETWEEN}]+")  # the vocabulary's own split pattern
+NO_SPACES = dict.fromkeys(map(ord, "\t\n\r"))
+KNOWN_WORDS = 400_000  # words whose ids a task remembers before it starts afresh
 LONGEST_STRETCH = 4_000_000  # characters of one text that are cut into words together
 BYTES_AT_ONCE = 16_000_000  # ids that a task holds before it passes them on
 RANKED_TOGETHER = 100_000  # pieces of one length that one task puts in order
@@ -221,14 +228,47 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = CAPACITY) -> DataFra
     return ranked.mapInArrow(placed, ", ".join([*fields, "sequence_id long", "offset long", "whole boolean"]))
 
 
+def merge_ranks(model: dict) -> dict[bytes, int]:
+    """The tokens of a BPE vocabulary with word ends as bytes, with ``WORD_END`` for the end of a word.
+
+    Its ids are in the order of the merges, so they serve as ranks.
+    """
+    # Printable characters stand for themselves, the other bytes for the characters from 256 on.
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    other = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(other)}
+    ranks = {}
+    for token, rank in model["vocab"].items():
+        body = token.removesuffix("</w>")
+        ranks[bytes(byte_of[c] for c in body) + (WORD_END.encode() if body != token else b"")] = rank
+    return ranks
+
+
 class WordEncoder:
-    """Encodes texts word by word, each different word once; tokens never reach over a space."""
+    """Encodes texts word by word, each different word once; tokens never reach over a space.
+
+    Words of Latin letters, digits and punctuation are encoded many at a time by
+    their merge ranks, all others by the tokenizer itself.
+    """
 
     def __init__(self, model: bytes):
         self.tokenizer = Tokenizer.from_buffer(model)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        ranks = merge_ranks(json.loads(model)["model"])
+        self.ranked = tiktoken.Encoding("words", pat_str=f"[^{WORD_END}{BETWEEN}]+{WORD_END}|{BETWEEN}", mergeable_ranks=ranks, special_tokens={})
+        self.between = ranks[BETWEEN.encode()]
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: set[str]) -> None:
+        plain = [word for word in words if PLAIN.fullmatch(word)]
+        for word in words.difference(plain):
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        marked = PIECE.sub(rf"\g<0>{WORD_END}", BETWEEN.join([*plain, ""]).lower()).translate(NO_SPACES)
+        ids = self.ranked.encode_to_numpy(marked).astype("<u4")
+        ends = (4 * np.flatnonzero(ids == self.between)).tolist()
+        ids = ids.tobytes()
+        self.known.update((word, ids[start + 4 : end]) for word, start, end in zip(plain, [-4, *ends], ends))
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` and the end id, as little-endian numbers of four bytes."""
         ids, start = [], 0
@@ -238,9 +278,8 @@ class WordEncoder:
             words = text[start:end].split(" ")
             if len(self.known) > KNOWN_WORDS:
                 self.known = {}
-            if new := list(set(words).difference(self.known)):
-                for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+            if new := set(words).difference(self.known):
+                self._learn(new)
             ids += map(self.known.__getitem__, words)
             start = end
         return b"".join(ids) + np.array([END_ID], "<u4").tobytes()

@@ -133,3 +133,17 @@ def test_long_texts_are_encoded_in_stretches(monkeypatch):
     whole_text = encoder.encode(text)
     monkeypatch.setattr("candela.llm.packing.LONGEST_STRETCH", 17)
     assert encoder.encode(text) == whole_text
+
+
+def test_words_equal_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        model = file.read()
+    tokenizer, encoder = Tokenizer.from_buffer(model), WordEncoder(model)
+    tokenizer.encode_special_tokens = True
+    pick = np.random.default_rng(3)
+    latin = [chr(c) for c in range(1, 0x250)]
+    texts = ["".join(pick.choice(latin, 30)) for _ in range(3000)] + [c + "a " + c + " a" + c for c in latin]
+    texts += ["we'll WE'LL don''t x's's", "e\u0301 \u0301e ΣΑΣ Σ", "<|endoftext|> a<|startoftext|>b", "𝒳 漢字 १२३ \u2028 \x85 \xa0x"]
+    for text in texts:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == [*ids, 1], text

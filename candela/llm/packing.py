@@ -37,8 +37,7 @@ SMALLEST_GAP = 32  # room for fewer tokens is left empty rather than filled with
 WORD_END, BETWEEN = "\x01", "\x02"  # mark the end of a piece of a word, and of a word in a list of words
 PLAIN = regex.compile("[\t\n\r!-~¡-ɏ]*")  # words without marks, and the same in every normal form
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^\s\p{{L}}\p{{N}}{BETWEEN}]+")  # the vocabulary's own split pattern
-NO_SPACES = dict.fromkeys(map(ord, "\t\n\r"))
-KNOWN_WORDS = 400_000  # words whose ids a task remembers before it starts afresh
+KNOWN_WORDS = 500_000  # words whose ids a task remembers before it starts afresh
 LONGEST_STRETCH = 4_000_000  # characters of one text that are cut into words together
 BYTES_AT_ONCE = 16_000_000  # ids that a task holds before it passes them on
 RANKED_TOGETHER = 100_000  # pieces of one length that one task puts in order
@@ -260,10 +259,11 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        plain = [word for word in words if PLAIN.fullmatch(word)]
+        plain = list(words) if PLAIN.fullmatch("\n".join(words)) else [word for word in words if PLAIN.fullmatch(word)]
         for word in words.difference(plain):
             self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        marked = PIECE.sub(rf"\g<0>{WORD_END}", BETWEEN.join([*plain, ""]).lower()).translate(NO_SPACES)
+        joined = BETWEEN.join([*plain, ""]).lower()
+        marked = PIECE.sub(rf"\g<0>{WORD_END}", joined).replace("\n", "").replace("\r", "").replace("\t", "")
         ids = self.ranked.encode_to_numpy(marked).astype("<u4")
         ends = (4 * np.flatnonzero(ids == self.between)).tolist()
         ids = ids.tobytes()

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.schema import BAR_SCHEMA
 from candela.sources import payloads as pl
+from candela.sources.csv_bars import NULL_MARKER, TIME_FORMAT, from_one_line, to_one_line
 
 LANDED_SCHEMA = T.StructType([T.StructField("payload_id", T.LongType(), True)] + BAR_SCHEMA.fields)
 QUARANTINE_SCHEMA = "payload_id bigint, asset_pair string, reason string"
-TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_landed(landed: DataFrame, path: str) -> None:
     (
         landed.select(*LANDED_SCHEMA.fieldNames())
+        .withColumn("asset_pair", to_one_line(F.col("asset_pair")))
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
@@ -32,8 +34,10 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("nullValue", NULL_MARKER)
         .option("recursiveFileLookup", True)
         .csv(path)
+        .withColumn("asset_pair", from_one_line(F.col("asset_pair")))
     )
 
 

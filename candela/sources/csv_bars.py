@@ -2,13 +2,14 @@
 
 Files carry a header row and the 11 bar columns by position. Fields holding a
 comma or a double quote are quoted with doubled inner quotes, and times keep
-all six fractional digits in UTC, so a written batch reads back unchanged.
+all six fractional digits in UTC. Line breaks in a symbol are written as ``%0A``
+and ``%0D``, and ``%`` as ``%25``. So a written batch reads back unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,10 +22,21 @@ _CORRUPT = "_corrupt_record"
 NULL_MARKER = "\u0001null\u0001"
 
 
+def to_one_line(text: Column) -> Column:
+    """``text`` without line breaks, so that a file can be split at every line."""
+    return F.replace(F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")), F.lit("\r"), F.lit("%0D"))
+
+
+def from_one_line(text: Column) -> Column:
+    """The text that ``to_one_line`` was given."""
+    return F.replace(F.replace(F.replace(text, F.lit("%0A"), F.lit("\n")), F.lit("%0D"), F.lit("\r")), F.lit("%25"), F.lit("%"))
+
+
 def write_csv_bars(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write bars as CSV with a header, replacing whatever batch was at ``path``."""
     writer = (
         df.select(*BAR_COLUMNS)
+        .withColumn("asset_pair", to_one_line(F.col("asset_pair")))
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
@@ -39,7 +51,7 @@ def write_csv_bars(df: DataFrame, path: str, compression: str | None = None) ->
 
 
 def read_csv_bars(spark: SparkSession, path: str, schema: T.StructType = BAR_SCHEMA, fail_fast: bool = True) -> DataFrame:
-    """Typed positional load of CSV bar files (gzip files are read too); a bad value fails the read."""
+    """Typed positional load of the files that ``write_csv_bars`` wrote (gzip files are read too); a bad value fails the read."""
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -48,6 +60,7 @@ def read_csv_bars(spark: SparkSession, path: str, schema: T.StructType = BAR_SCH
         .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
         .option("nullValue", NULL_MARKER)
         .csv(path)
+        .withColumn("asset_pair", from_one_line(F.col("asset_pair")))
     )
 
 

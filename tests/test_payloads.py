@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from candela.plans.landing import land_payloads, read_landed
 from candela.sources import payloads as pl
 
 BAR = (
@@ -24,6 +27,10 @@ BODIES = [
     (9, 200, "csv", HEADER + "\n" + LINE % "1,2" + "\n"),
     (10, 200, "json", "[" + BAR % ("1", "1") + "] and more"),
     (11, 200, "json", BAR % ("1", "1")),
+    *[(20 + i, 200, "json", "[" + BAR % ("1", "1") + end) for i, end in enumerate(["]}", "]} more", '],"x":1', "],[]] y", "],[]", "]]", "],"])],
+    (30, 200, "json", ""),
+    (31, 200, "json", "null"),
+    (32, 200, "json", "  [" + BAR % ("1", "1") + "]\n"),
 ]
 
 
@@ -38,12 +45,12 @@ def payloads(spark):
 
 def test_reasons(spark):
     got = {r.payload_id: r.reason for r in pl.payload_errors(payloads(spark)).collect()}
-    assert got == {2: "bad_value", 3: "empty", 4: "malformed", 5: "http_status", 7: "bad_value", 8: "empty", 9: "malformed", 10: "malformed", 11: "malformed"}
+    assert got == {2: "bad_value", 3: "empty", 4: "malformed", 5: "http_status", 7: "bad_value", 8: "empty", 9: "malformed", 10: "malformed", 11: "malformed"} | dict.fromkeys([*range(20, 27), 30, 31], "malformed")
 
 
 def test_json_rows_keep_bad_values_null(spark):
     rows = sorted(pl.json_bar_rows(payloads(spark)).collect(), key=lambda r: (r.payload_id, r.price_close or 0))
-    assert [r.payload_id for r in rows] == [1, 1, 2]
+    assert [r.payload_id for r in rows] == [1, 1, 2, 32]
     assert rows[0].time_period_start == dt.datetime(2024, 1, 1, 10, 0, 0, 123456)
     assert rows[0].volume_traded is None and rows[1].volume_traded == 3.5
     assert rows[2].price_close is None and rows[2].trades_count == 7
@@ -52,8 +59,16 @@ def test_json_rows_keep_bad_values_null(spark):
 def test_landed_rows_are_tagged(spark):
     landed, errors = pl.landed_bars(payloads(spark))
     rows = landed.collect()
-    assert sorted({r.payload_id for r in rows}) == [1, 6]
+    assert sorted({r.payload_id for r in rows}) == [1, 6, 32]
     assert all(r.asset_pair == "EX_SPOT_AAA_USD" for r in rows)
     csv_vols = sorted([r.volume_traded for r in rows if r.payload_id == 6], key=lambda v: -1 if v is None else v)
     assert csv_vols == [None, 4.5]
-    assert errors.count() == 9
+    assert errors.count() == 18
+
+
+def test_landed_symbols_are_exact(spark, tmp_path):
+    symbols = {1: "", 6: "A\nB\r\n%0A", 32: 'C,"D" %'}
+    rows = payloads(spark).replace({"EX_SPOT_AAA_USD": None}, subset="asset_pair")
+    named = rows.withColumn("asset_pair", F.create_map(*[F.lit(x) for pair in symbols.items() for x in pair])[F.col("payload_id")])
+    land_payloads(spark, named, str(tmp_path / "bars"), str(tmp_path / "errors"))
+    assert {r.payload_id: r.asset_pair for r in read_landed(spark, str(tmp_path / "bars")).collect()} == symbols

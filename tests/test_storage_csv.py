@@ -17,6 +17,7 @@ def bars(spark):
     rows = [
         (t, t, t, t, 1.0, 2.0, 0.5, 1.25, 12.300000000000002, 42, 'EX_SPOT_"Q"_USD'),
         (t, None, None, None, None, None, None, None, None, None, "with,comma"),
+        (t, None, None, None, None, None, None, None, None, None, "line\nbreaks\r\nand %0A %"),
         (None, t, t, t, 0.1, 0.2, 0.05, 0.15, 0.0, 0, ""),
         (None, t, t, t, 0.1, 0.2, 0.05, 0.15, 0.0, 0, ""),
     ]
@@ -74,5 +75,5 @@ def test_ensure_keeps_rows_and_schema(spark):
     ensure_table(spark, path, BAR_SCHEMA)
     bars(spark).write.mode("append").parquet(path)
     ensure_table(spark, path, BAR_SCHEMA)
-    assert spark.read.parquet(path).count() == 4
+    assert spark.read.parquet(path).count() == 5
     assert spark.read.parquet(path).schema == BAR_SCHEMA

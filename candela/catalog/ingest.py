@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from candela.plans import ingest as ing
 from candela.schema import BAR_SCHEMA
 from candela.session import work_dir
+from candela.sources.bar_log import BarLog
 from candela.sources.storage import VersionedTable
 from candela.sources.tables import load
 
+FIRST_RUN = "2024-03-31 00:00:00"  # the backfill takes all that was fetched before
+
 
 def daily_history_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every daily delivery landed insert-only into a new raw daily table."""
@@ -21,8 +24,19 @@ def daily_history_ingest(spark: SparkSession, root: str) -> DataFrame:
 def hourly_latest_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every hourly delivery upserted into a new raw hourly table; the newest delivery wins."""
     path = work_dir(spark, "raw_hourly")
-    ing.ingest_hourly(spark, load(spark, root, "hourly_bar_feed"), path)
-    return VersionedTable(spark, path, BAR_SCHEMA).read()
+    ing.ingest_hourly_changes(spark, ing.hourly_runs(load(spark, root, "hourly_bar_feed"), FIRST_RUN), path).unpersist()
+    return BarLog(spark, path).read().select(*BAR_SCHEMA.fieldNames())
+
+
+def hourly_changed_days(spark: SparkSession, root: str) -> DataFrame:
+    """The days of each series that each hourly run changed, from a backfill and the hourly runs after it."""
+    base = work_dir(spark, "hourly_changes")
+    changes = ing.ingest_hourly_changes(spark, ing.hourly_runs(load(spark, root, "hourly_bar_feed"), FIRST_RUN), f"{base}/raw_hourly")
+    report = VersionedTable(spark, f"{base}/report")
+    report.replace(ing.changed_days(changes))
+    changes.unpersist()
+    BarLog(spark, f"{base}/raw_hourly").compact()
+    return report.read()
 
 
 def hourly_refresh_with_purge(spark: SparkSession, root: str) -> DataFrame:
@@ -63,3 +77,26 @@ r AS (
 SELECT {_BARS} FROM r
 WHERE time_period_start IS NULL
    OR (fetched_at = newest AND (next_run IS NULL OR time_period_start < next_run - INTERVAL 2 hour))"""
+
+
+HOURLY_CHANGED_DAYS_SQL = f"""
+WITH f AS (
+  SELECT *, CASE WHEN fetched_at < TIMESTAMPTZ '{FIRST_RUN}+00' THEN TIMESTAMPTZ '{FIRST_RUN}+00'
+    ELSE date_trunc('hour', fetched_at) + INTERVAL 1 hour END AS run_end
+  FROM hourly_bar_feed WHERE time_period_start IS NOT NULL
+),
+newest AS (
+  SELECT DISTINCT * FROM f QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY asset_pair, time_period_start, run_end)
+),
+states AS (
+  SELECT run_end, asset_pair, time_period_start,
+    list_sort(list(CAST(struct_pack(a := time_period_end, b := time_open, c := time_close, d := price_open, e := price_high,
+      f := price_low, g := price_close, h := volume_traded, i := trades_count) AS VARCHAR))) AS bars
+  FROM newest GROUP BY ALL
+),
+steps AS (
+  SELECT *, lag(bars) OVER (PARTITION BY asset_pair, time_period_start ORDER BY run_end) AS last FROM states
+)
+SELECT run_end, asset_pair, CAST(time_period_start AT TIME ZONE 'UTC' AS DATE) AS bar_day,
+  count(*) FILTER (last IS NULL) AS n_new, count(*) FILTER (last IS NOT NULL AND bars <> last) AS n_revised
+FROM steps WHERE last IS NULL OR bars <> last GROUP BY ALL"""

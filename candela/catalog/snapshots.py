@@ -13,7 +13,6 @@ from candela.plans import analytics as an
 from candela.plans import history as hist
 from candela.plans.ingest import feed_between
 from candela.session import work_dir
-from candela.sources.storage import VersionedTable
 from candela.sources.tables import load
 
 TWO_RUNS = ["2024-03-01 09:00:00", "2024-03-05 09:00:00"]
@@ -57,8 +56,7 @@ def _indicator_snapshot(spark: SparkSession, root: str, name: str, build) -> Dat
         bars = staged_series(first_delivery_bars(feed_between(feed, end=run_at)))
         table = build(bars).select(*cols)
         an.snapshot_indicator(spark, table, base, run_at, hard_deletes=True)
-    store = VersionedTable(spark, base)
-    return store.read().select(*cols, "updated_at", "valid_from", "valid_to")
+    return an.indicator_history(spark, table, base).read().select(*cols, "updated_at", "valid_from", "valid_to")
 
 
 def snapshot_moving_avg(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from candela.operators import quality as qa
 from candela.operators import snapshot as snap
 from candela.operators.deliveries import first_delivery_bars
 from candela.operators.staging import staged_series
+from candela.plans.history import RunLog
 from candela.schema import BAR_COLUMNS
 from candela.sources.storage import VersionedTable
 
@@ -67,6 +68,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return qa.indicator_report({k: tables[k] for k in INDICATOR_TABLES})
 
 
+INDICATOR_KEY = ["asset_pair", "date"]
 SNAPSHOT_NAMES = {f"snapshot_{k}": k for k in INDICATOR_TABLES}
 
 
@@ -75,12 +77,19 @@ def indicator_snapshot_source(table: DataFrame) -> DataFrame:
     return table.withColumn("updated_at", F.col("date").cast("timestamp"))
 
 
+def indicator_history(spark: SparkSession, table: DataFrame, root: str) -> RunLog:
+    """The snapshots of an indicator table like ``table`` that are stored at ``root``."""
+    return RunLog(spark, table, root, INDICATOR_KEY, [c for c in table.columns if c not in INDICATOR_KEY])
+
+
 def snapshot_indicator(spark: SparkSession, table: DataFrame, root: str, as_of, hard_deletes: bool = True) -> int:
-    """Take one snapshot run of an indicator table into the snapshot table at ``root``."""
-    source = indicator_snapshot_source(table)
-    store = VersionedTable(spark, root, snap.snapshot_schema(source.schema))
-    nxt = snap.scd2_step(store.read(), source, ["asset_pair", "date"], as_of, hard_deletes)
-    return store.replace(nxt)
+    """Take one snapshot run of an indicator table, writing only the versions that it opens or closes; returns the run's number."""
+    log = indicator_history(spark, table, root)
+    dated = indicator_snapshot_source(table).where(F.col("updated_at").isNotNull())
+    source = snap.one_row_per_key(dated, INDICATOR_KEY).withColumn("_k", F.lit(1))
+    run = log.last_run() + 1
+    log.add(snap.scd2_changes(log.read(), source, [as_of], INDICATOR_KEY, hard_deletes), run - 1, run)
+    return run
 
 
 @dataclass

@@ -38,12 +38,18 @@ def presence(feed: DataFrame, run_times: list[str], window_days: int = 3) -> Dat
 
 
 class RunLog:
-    """The changes of each run at ``root``: a folder for each job, and in it one for each run that changed something."""
+    """The changes of each run at ``root``: a folder for each job, and in it one for each run that changed something.
 
-    def __init__(self, spark: SparkSession, feed: DataFrame, root: str):
+    After every ``state_every`` runs the whole history is stored as well, so that a
+    reader needs the newest of these states and only the changes after it.
+    """
+
+    def __init__(self, spark: SparkSession, source: DataFrame, root: str, key: list[str] = KEY, values: list[str] = VALUES, state_every: int = 90):
         self.table = VersionedTable(spark, root)
-        fields = {f.name: f for f in feed.schema.fields}
-        self.schema = snap.snapshot_schema(T.StructType([fields[c] for c in [*KEY, *VALUES]]))
+        self.states = VersionedTable(spark, f"{root}/states")
+        self.key, self.state_every = key, state_every
+        fields = {f.name: f for f in source.schema.fields}
+        self.schema = snap.snapshot_schema(T.StructType([fields[c] for c in [*key, *values]]))
 
     def last_run(self) -> int:
         return self.table.current_version() or 0
@@ -55,16 +61,21 @@ class RunLog:
         rows = changes.withColumn("_change", F.explode(F.array_compact(F.array(opened, closed))))
         rows = rows.withColumn("valid_to", F.col("_change.valid_to")).withColumn("run", F.col("_change.run") + before)
         rows.select(*self.schema.fieldNames(), "run").write.mode("overwrite").partitionBy("run").parquet(self.table.version_path(last))
+        if last - (self.states.current_version() or 0) >= self.state_every:
+            self.states.replace(self.read(), version=last)
 
     def read(self, run: int | None = None) -> DataFrame:
         """The history as run number ``run`` left it, by default the last one."""
-        paths = [self.table.version_path(v) for v in self.table._versions()]
-        if not paths:
-            return self.table.spark.createDataFrame([], self.schema)
+        spark, run = self.table.spark, run or self.last_run()
+        since = max((v for v in self.states._versions() if v <= run), default=0)
+        stored = spark.read.schema(self.schema).parquet(self.states.version_path(since)) if since else spark.createDataFrame([], self.schema)
+        paths = [self.table.version_path(v) for v in self.table._versions() if v > since]
+        if not paths or since == run:
+            return stored
         schema = T.StructType([*self.schema.fields, T.StructField("run", T.IntegerType())])
-        rows = self.table.spark.read.schema(schema).option("basePath", self.table.root).parquet(*paths)
-        rows = rows.filter(F.col("run") <= (run or self.last_run()))
-        newest = Window.partitionBy(*KEY, "scd_id").orderBy(F.col("run").desc(), F.col("valid_to").desc_nulls_last())
+        rows = spark.read.schema(schema).option("basePath", self.table.root).parquet(*paths).select(*schema.fieldNames())
+        rows = rows.filter((F.col("run") > since) & (F.col("run") <= run)).unionByName(stored.withColumn("run", F.lit(since)))
+        newest = Window.partitionBy(*self.key, "scd_id").orderBy(F.col("run").desc(), F.col("valid_to").desc_nulls_last())
         return rows.withColumn("_n", F.row_number().over(newest)).filter("_n = 1").select(*self.schema.fieldNames())
 
 

@@ -29,9 +29,9 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     return df
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the folder of one batch (a replayed batch overwrites its own earlier attempt)."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_path(root, batch_id))
 
 
 def run_file_stream(

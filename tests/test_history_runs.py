@@ -1,5 +1,6 @@
 """The stored bar history equals applying its runs one by one, and can be read as each run left it."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -63,3 +64,33 @@ def test_text_in_csv_keeps_its_spaces(spark):
     row = [None] * (len(BAR_SCHEMA.fields) - 1) + [" A_B "]
     write_csv_bars(spark.createDataFrame([row], BAR_SCHEMA), path)
     assert read_csv_bars(spark, path).first()["asset_pair"] == " A_B "
+
+
+def test_indicator_snapshots_store_only_changes(spark, tmp_path):
+    """Two runs over values made up for the test: a new date, a changed value, a date that left."""
+    table = lambda rows: spark.createDataFrame(rows, "asset_pair string, date date, price_close double")
+    day = lambda d: dt.date(2024, 3, d)
+    first = table([("A", day(1), 1.0), ("A", day(2), 2.0), ("B", day(1), 3.0), ("C", None, 4.0)])
+    second = table([("A", day(1), 1.0), ("A", day(2), 9.0), ("A", day(3), 5.0)])
+    assert an.snapshot_indicator(spark, first, str(tmp_path), "2024-03-04 00:00:00") == 1
+    assert an.snapshot_indicator(spark, second, str(tmp_path), "2024-03-05 00:00:00") == 2
+    history = an.indicator_history(spark, first, str(tmp_path))
+    written = spark.read.parquet(history.table.version_path(2))
+    assert sorted((r.asset_pair, r.date) for r in written.collect()) == [("A", day(3)), ("B", day(1))]
+    at = lambda d: dt.datetime(2024, 3, d)
+    one = [("A", day(1), 1.0, at(1), None), ("A", day(2), 2.0, at(2), None), ("B", day(1), 3.0, at(1), None)]
+    two = [*one[:2], ("A", day(3), 5.0, at(3), None), ("B", day(1), 3.0, at(1), at(5))]
+    columns = ["asset_pair", "date", "price_close", "valid_from", "valid_to"]
+    read = lambda run: sorted(map(tuple, history.read(run).select(*columns).collect()))
+    assert read(1) == sorted(one) and read(2) == sorted(two)
+
+
+def test_stored_states_change_nothing_but_what_is_read(spark, data_root, tmp_path):
+    feed = load(spark, f"{data_root}/sf0.001", "daily_bar_feed")
+    hist.run_snapshots(spark, feed, RUNS, str(tmp_path), runs_per_job=2)
+    plain = hist.RunLog(spark, feed, f"{tmp_path}/versions")
+    expected = [plain.read(run).select(*COLS).toPandas() for run in range(1, len(RUNS) + 1)]
+    plain.states.replace(plain.read(4), version=4)
+    for run, want in enumerate(expected, 1):
+        assert diff(plain.read(run).select(*COLS).toPandas(), want) is None
+    assert not [path for path in plain.read(6).inputFiles() if "/v=000002/" in path]

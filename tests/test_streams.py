@@ -77,3 +77,16 @@ def test_trade_bar_stream_revises_late_trades(spark):
     assert diff(got, want) is None
     a = got[got.asset_pair == "A"].iloc[0]
     assert a.price_open == 10.0 and a.trades_count == 3 and a.volume_traded == 3.0
+
+
+def test_daily_stream_reads_only_the_months_of_a_batch(spark, tmp_path):
+    """Bars made up for the test: three months, then a delivery for one of them."""
+    bar = lambda month, close: (dt.datetime(2024, month, 1), None, None, None, None, None, None, close, None, None, "A", dt.datetime(2024, 4, 1))
+    source, table = str(tmp_path / "source"), str(tmp_path / "table")
+    spark.createDataFrame([bar(1, 1.0), bar(2, 2.0), bar(3, 3.0)], FEED_SCHEMA).coalesce(1).write.parquet(source)
+    ingest.insert_only_stream(spark, source, table, str(tmp_path / "checkpoint"))
+    late = spark.createDataFrame([bar(2, 9.0)], FEED_SCHEMA).withColumn(ingest.MONTH, F.expr(ingest.BAR_MONTH))
+    stored = ingest.stored_months(spark, table, late, 1)
+    assert [r.price_close for r in stored.collect()] == [2.0]
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "bar_month" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]

@@ -146,15 +146,16 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
     hashed = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
     places = docs.select("key", hashed.alias("words")).mapInArrow(anchored, "anchor long, key long, start int, size int, times int")
     again = places.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    wanted = stored(places.join(again, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("wanted")))
+    wanted = stored(places.join(again, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "start", "size")).alias("wanted")))
     # All columns of docs are read, so that this join and the caller's can share one shuffle of the texts.
+    # Repeated rows have one key. What is gathered by key is gathered as a set, so it doesn't grow with their number.
     passages = docs.join(wanted, "key").select(*docs.columns, hashed.alias("words"), "wanted").drop("text")
     different = passages.mapInArrow(counted, "anchor long, stretch long, codes binary, copies long")
     shards = different.repartition("anchor").sortWithinPartitions("anchor", "stretch")
     found = shards.mapInArrow(searched, f"anchor long, stretch long, ranges {RANGES}")
     held = passages.mapInArrow(placed, "anchor long, stretch long, key long, start int").join(found, ["anchor", "stretch"])
     own = F.transform("ranges", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), (F.col("start") + r["end"]).alias("end")))
-    return held.groupBy("key").agg(F.flatten(F.collect_list(own)).alias("ranges"))
+    return held.groupBy("key").agg(F.flatten(F.collect_set(own)).alias("ranges"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

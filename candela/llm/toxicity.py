@@ -155,12 +155,13 @@ def _counted(examples: DataFrame, found) -> DataFrame:
     return counted.groupBy("key").agg(*[F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0)).alias(name) for name, label in (("bad", 1), ("good", 0))])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 5_000, max_entries: int = 200, min_odds: float = 15.0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 5_000, min_odds: float = 15.0) -> ToxicityModel:
     """Learn lexicon, weights and coefficients from labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows without either are
     skipped), ``docs`` has ``doc_id`` and ``text``. At most ``max_examples`` of
-    each label are used, chosen by a hash of their id. Without toxic examples
+    each label are used, chosen by a hash of their id; this also bounds the lexicon,
+    which keeps every telling entry. Without toxic examples
     the lexicon is empty and every text gets the same low score.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -171,15 +172,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 5_000,
     odds = lambda bad, good: ((bad + 0.5) / (n_bad + 1)) / ((good + 0.5) / (n_good + 1))
 
     least = max(5, n_bad // 200)
-    common = _counted(examples.where("toxic = 1"), _stems).where(F.col("bad") >= least).orderBy(F.desc("bad"), "key").limit(50_000)
+    common = _counted(examples.where("toxic = 1"), _stems).where(F.col("bad") >= least)
     candidates = set(row["key"] for row in common.select("key").collect())
     counts = _counted(examples, lambda text: _stems(text) & candidates).collect()
     # Two more clean examples are supposed to hold each entry, so that a few chance finds don't make one.
     telling = [row for row in counts if odds(row["bad"], row["good"] + 2) >= min_odds]
     entries: list[str] = []
+    entries_found, beginnings = set(), set()  # the entries, and all that they begin with
     for row in sorted(telling, key=lambda r: (-r["bad"] * math.log(odds(r["bad"], r["good"])), -len(r["key"]), r["key"])):
-        if len(entries) < max_entries and not any(row["key"].startswith(e) or e.startswith(row["key"]) for e in entries):
+        parts = {row["key"][:n] for n in range(1, len(row["key"]) + 1)}
+        if row["key"] not in beginnings and parts.isdisjoint(entries_found):
             entries.append(row["key"])
+            entries_found.add(row["key"])
+            beginnings |= parts
 
     model = ToxicityModel(entries)
     kinds = _counted(examples, lambda text: {f"{e} {d} {q:d}" for e, d, q in model.matches(text)}).collect()

@@ -138,6 +138,14 @@ def test_repeated_passages_go(docs):
     assert rows_of(passages.remove_repeated_passages(docs), "doc_id", "n_words", "n_removed", "kept") == sorted(expected, key=repr)
 
 
+def test_many_repeated_rows(spark):
+    """Copies with and without ids of their own, and a document that shares a passage with them."""
+    text, part = prose(20, 300), " ".join(prose(20, 300).split()[100:140])
+    rows = [(1, text)] * 1500 + [(None, text)] * 500 + [(i, text) for i in range(2, 500)] + [(900, prose(21, 30) + " " + part)]
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(6))
+    assert [tuple(r) for r in got.groupBy("n_words", "n_removed").count().orderBy("n_words").collect()] == [(70, 40, 1), (300, 300, 2498)]
+
+
 def test_index_counts_windows():
     pick = np.random.default_rng(4)
     texts = [pick.integers(0, 3, pick.integers(12, 40)).astype(np.uint64) for _ in range(200)] + [np.full(60, 7, np.uint64)]
@@ -248,6 +256,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).where("score < 0.3").count() == 602
 
 
+def test_every_telling_entry_is_learned(spark):
+    """300 insults made up for the test, each in several toxic texts."""
+    names = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=8)) for i in range(300)]
+    rows = [(i, f"{prose(i, 20)} {' '.join(names[(7 * i + k) % 300] for k in range(10))}", 1) for i in range(600)]
+    rows += [(i, prose(i, 30), 0) for i in range(600, 1200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.drop("toxic"), table.drop("text"))
+    assert len(model.entries) > 200 and all(model.trie.match(name) for name in names)
+    assert not any(a != b and a.startswith(b) for a in model.entries for b in model.entries)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (quality.judge_quality(none), simhash.near_duplicates(none), bpe.token_digests(none), passages.remove_repeated_passages(none), pseudonyms.pseudonymise(none, "k")):

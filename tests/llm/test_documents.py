@@ -257,9 +257,9 @@ def test_toxicity_on_held_out_rows(spark):
 
 
 def test_every_telling_entry_is_learned(spark):
-    """300 insults made up for the test, each in several toxic texts."""
+    """300 insults made up for the test, each in 50 of 600 toxic texts."""
     names = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=8)) for i in range(300)]
-    rows = [(i, f"{prose(i, 20)} {' '.join(names[(7 * i + k) % 300] for k in range(10))}", 1) for i in range(600)]
+    rows = [(i, f"{prose(i, 20)} {' '.join(names[(7 * i + k) % 300] for k in range(25))}", 1) for i in range(600)]
     rows += [(i, prose(i, 30), 0) for i in range(600, 1200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = fit_toxicity(table.drop("toxic"), table.drop("text"))

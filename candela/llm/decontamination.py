@@ -97,6 +97,34 @@ def agreeing_runs(runs: Column) -> Column:
     return let(ordered, lambda all_runs: F.transform(all_runs, lambda first: F.aggregate(all_runs, F.struct(first["ats"].alias("ats"), first["pairs"].alias("pairs")), add)))
 
 
+def word_runs(text: Column, n: Column) -> Column:
+    """``at, h, whole`` for each run of ``n`` words of ``text``: its place, a hash of the lower-case words, and whether it is all of the text."""
+    hashes = F.transform(words(F.lower(F.regexp_replace(text, "[^\\p{L}\\p{N}\\s]+", ""))), lambda w: F.xxhash64(w))
+    run = lambda x, i: F.struct(i.alias("at"), F.xxhash64(F.slice(x, i + 1, n)).alias("h"), (F.size(x) == n).alias("whole"))
+    return let(hashes, lambda x: F.transform(positions(F.size(x) - n + 1), lambda i: run(x, i)))
+
+
+def exact_copies(rows: DataFrame, items: DataFrame, width: int, min_words: int, min_coverage: float) -> DataFrame:
+    """``doc_id, item_id, coverage, refilled`` for copies of ``items`` (``item_id, text``) in ``rows``, word by word.
+
+    An item is searched as one run of all its words, or in runs of ``width`` words
+    if it is longer. Items of fewer than ``min_words`` words occur in clean texts
+    as well, so they count only where they are a document's whole text.
+    """
+    size = F.size(word_runs(F.col("text"), F.lit(1)))
+    sized = items.withColumn("n", F.least(size, F.lit(width))).where("n > 0")
+    runs = stored(sized.select("item_id", "n", F.explode(word_runs(F.col("text"), F.col("n"))).alias("r")).select("item_id", "n", "r.at", "r.h"))
+    totals = runs.groupBy("item_id").agg(F.count("*").alias("n_windows"))
+    lengths = [row.n for row in runs.select("n").distinct().collect()]  # at most ``width`` numbers
+    if not lengths:
+        return rows.limit(0).select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"), F.lit(0.0).alias("coverage"), F.lit(False).alias("refilled"))
+    every_length = F.flatten(F.array(*[F.transform(word_runs(F.col("text"), F.lit(n)), lambda r: F.struct(r["h"].alias("h"), r["whole"].alias("whole"))) for n in lengths]))
+    places = rows.select("doc_id", F.explode(F.array_distinct(every_length)).alias("r")).select("doc_id", "r.h", "r.whole")
+    hits = places.join(broadcast_if_small(runs), "h").where((F.col("n") >= min_words) | F.col("whole"))
+    held = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("at").alias("n_held")).join(broadcast_if_small(totals), "item_id")
+    return held.select("doc_id", "item_id", (F.col("n_held") / F.col("n_windows")).alias("coverage"), F.lit(False).alias("refilled")).where(F.col("coverage") >= min_coverage)
+
+
 def contaminated(
     docs: DataFrame,
     items: DataFrame,
@@ -112,12 +140,15 @@ def contaminated(
 
     ``coverage`` is the share of the item's windows that the document holds with
     consistent values, at least ``min_coverage``; ``refilled`` tells that some value was changed.
-    Clean documents have no row. Items shorter than a window are too general to
-    be searched. Null texts hold nothing, and rows without an id are not
-    reported. Rows that share an id count as one document.
+    Clean documents have no row. Items without a window of ``width`` words that
+    holds ``min_literals`` plain ones are searched by their exact words; those of
+    fewer than ``min_literals`` words count only as a document's whole text. Null
+    texts hold nothing, and rows without an id are not reported. Rows that share
+    an id count as one document.
     """
     windows = stored(benchmark_windows(items, item_id_col, item_text_col, width, min_literals))
     item = stored(windows.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"), F.first("tokens").alias("item_tokens")))
+    others = items.where(F.col(item_id_col).isNotNull()).select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).join(item, "item_id", "left_anti")
     text = F.col(text_col)
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("row"), text.alias("text"))
 
@@ -147,4 +178,5 @@ def contaminated(
     best = copies.select("doc_id", "item_id", "n_windows", F.array_max(F.transform(agreeing_runs(F.col("runs")), lambda c: F.struct(
         F.size(c["ats"]).alias("n"), F.exists(c["pairs"], lambda p: p["a"] != p["b"]).alias("refilled")
     ))).alias("best"))
-    return best.select("doc_id", "item_id", (F.col("best.n") / F.col("n_windows")).alias("coverage"), "best.refilled").where(F.col("coverage") >= min_coverage)
+    refillable = best.select("doc_id", "item_id", (F.col("best.n") / F.col("n_windows")).alias("coverage"), "best.refilled").where(F.col("coverage") >= min_coverage)
+    return refillable.unionByName(exact_copies(rows, others, width, min_literals, min_coverage))

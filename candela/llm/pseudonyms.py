@@ -2,7 +2,7 @@
 
 Each value found in a text is permuted by a keyed Feistel network within the
 values of its own format. The same value therefore becomes the same pseudonym in
-every document, two values never share one, and texts keep their shape. Numbers
+every document, two values of one format never share one, and texts keep their shape. Numbers
 and dates are validated first: a card number must pass its check digit and gets
 a new valid one, an address must have octets up to 255, a date must exist.
 """
@@ -20,7 +20,11 @@ ROUNDS = 8
 EMAIL = "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)+"
 DATE = "(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9/-])"
 ADDRESS = "(?<![0-9.])[0-9]{1,3}(?:\\.[0-9]{1,3}){3}(?![0-9]|\\.[0-9])"
-PHONE = "\\+[0-9]{1,3}[ .-]?(?:\\([0-9]{2,4}\\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])"
+# International numbers have up to 15 digits, those of the code 1 always 11; any two digits may have a separator between them.
+# Digits that follow a separated number of another code after a space count as part of it.
+PHONE = "\\+(?:1(?:[ .-]?\\(?[0-9]\\)?){10}|[0-9]{7,15}|[0-9](?:[ .-]?\\(?[0-9]\\)?){6,14})(?![0-9])"
+# Country calling codes of one and two digits; all others have three.
+COUNTRY_CODE = "^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 SOCIAL = "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 CARD = "(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 SECRET = "(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
@@ -106,9 +110,13 @@ def _digits(value: Column, key: str, kind: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(value, "^\\+[0-9]{1,3}(?=[^0-9])", 0)
-    return let(code, lambda c: F.concat(c, _digits(F.substring(value, F.length(c) + 1, F.length(value)), key, "phone")))
+    """The country code stays. Separators don't matter: a number has the same new digits however it is written."""
+
+    def renumbered(digits: Column) -> Column:
+        code = F.regexp_extract(digits, COUNTRY_CODE, 0)
+        return let(code, lambda c: F.concat(c, permuted(F.substring(digits, F.length(c) + 1, F.length(digits)), key, "phone", [DIGITS])))
+
+    return let(let(F.regexp_replace(value, "[^0-9]", ""), renumbered), lambda d: _refill(value, d))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -173,5 +181,6 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     unchanged = F.struct(F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n"))
     has_any = F.col(text_col).rlike("[0-9@]")
     out = F.when(has_any, let(found, lambda f: F.when(F.size(f) > 0, replaced(f)).otherwise(unchanged))).otherwise(unchanged)
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "_new", "n_replaced")]
-    return docs.withColumn("_new", out).select(*rest, F.col("_new.text").alias(text_col), F.col("_new.n").alias("n_replaced"))
+    new = "new_" + max(docs.columns, key=len)  # no column has this name
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "n_replaced")]
+    return docs.withColumn(new, out).select(*rest, F.col(f"`{new}`.text").alias(text_col), F.col(f"`{new}`.n").alias("n_replaced"))

@@ -189,6 +189,45 @@ def test_copies_with_a_word_more_or_less_and_several_copies(spark):
     assert rows_of(contaminated(docs, items), "doc_id") == sorted([(i,) for i in range(len(texts) - 1)], key=repr)
 
 
+def test_short_items_and_items_of_values_are_found_by_their_words(spark):
+    """The questions are made up for the test."""
+    five, sums, long_sum = "Who painted the red barn?", "What is 12 + 7 ?", "1 2 3 5 8 13 21 34 55 89"
+    texts = [prose(20, 30) + " who painted the red barn " + prose(21, 30), "So: what is 12 + 7?", "what is 12 + 8 ?", f"go on with {long_sum} and so on", "Paris", "Paris is big", prose(22, 60), None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, five), (2, sums), (3, long_sum), (4, "Paris?"), (5, ""), (6, None)], "item_id long, text string")
+    found = contaminated(docs, items)
+    assert rows_of(found, "doc_id", "item_id", "coverage") == [(0, 1, 1.0), (1, 2, 1.0), (3, 3, 1.0), (4, 4, 1.0)]
+
+
+def test_exact_copies_equal_a_plain_search(spark):
+    pick = np.random.default_rng(6)
+    texts = [" ".join(pick.choice(["a", "b", "c"], pick.integers(0, 30))) for _ in range(60)]
+    items = sorted({" ".join(pick.choice(["a", "b", "c"], pick.integers(1, 8))) for _ in range(40)})
+    holds = lambda text, item: f" {item} " in f" {text} " if len(item.split()) >= 4 else text == item
+    expected = [(i, j) for i, t in enumerate(texts) for j, item in enumerate(items) if holds(t, item)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert expected and rows_of(found, "doc_id", "item_id") == sorted(expected, key=repr)
+
+
+def test_phone_numbers_stay_linked_however_they_are_written(spark):
+    """All numbers are made up."""
+    groups = [["+19745553436", "+1 974 555 3436", "+1 (974) 555-3436", "+1.974.555.3436"], ["+33612345678", "+33 6 12 34 56 78"], ["+352 621 123 456", "+352621123456"]]
+    flat = [(i, number) for i, group in enumerate(groups) for number in group]
+    # Where a separated number ends before further digits is only known for code 1.
+    after = lambda n: " 20 times" if n.startswith("+1") or n[1:].isdigit() else ", 20 times"
+    docs = spark.createDataFrame([(i, f"call {n}{after(n)}", "x") for i, n in flat], "doc_id long, text string, _new string")
+    got = pseudonyms.pseudonymise(docs, "key")
+    assert got.columns == ["doc_id", "_new", "text", "n_replaced"]
+    new = {i: set() for i in range(len(groups))}
+    for (i, old), row in zip(flat, got.collect()):
+        number = row.text.removeprefix("call ").removesuffix(after(old))
+        assert number != old and re.sub("[0-9]", "0", number) == re.sub("[0-9]", "0", old)
+        new[i].add(re.sub("[^0-9]", "", number))
+    assert [len(v) for v in new.values()] == [1, 1, 1]
+    assert [v.pop()[:n] for v, n in zip(new.values(), (1, 2, 3))] == ["1", "33", "352"]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     """All personal data here is made up."""
     values = ["bob.x7@mail4.example.com", "+1 (974) 555-3436", "4283648832092189", "4283-6488-3209-2189", "43.21.141.162", "2023-05-14", "14.05.2023", "078-05-1120", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"]

@@ -50,3 +50,17 @@ def parse_api_time(text) -> Column:
 def ratio_or_null(num, den) -> Column:
     """``num / den``, NULL when the denominator is 0 or NULL."""
     return _col(num) / F.nullif(_col(den), F.lit(0.0))
+
+
+# Partition column of tables that are stored by a hash of the series, and its number of values.
+BUCKET, BUCKETS = "series_bucket", 64
+
+
+def series_bucket(series: str = "asset_pair") -> Column:
+    """The partition that holds a series, from 0 to 63."""
+    return F.pmod(F.hash(series), F.lit(BUCKETS))
+
+
+def buckets_of(rows: DataFrame) -> list[int]:
+    """The partitions of the series in ``rows``."""
+    return [row[0] for row in rows.select(series_bucket()).distinct().collect()]

@@ -6,15 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from candela.functions import utc_date
+from candela.functions import buckets_of, utc_date
 from candela.operators import indicators as ind
 from candela.operators import quality as qa
 from candela.operators import snapshot as snap
 from candela.operators.deliveries import first_delivery_bars
 from candela.operators.staging import staged_series
 from candela.plans.history import RunLog
-from candela.schema import BAR_COLUMNS
+from candela.schema import BAR_COLUMNS, BAR_SCHEMA
+from candela.sources.series_log import SeriesLog
 from candela.sources.storage import VersionedTable
 
 # Columns of each indicator table, keyed by series and date.
@@ -117,22 +119,38 @@ def stored_bars(deliveries: DataFrame) -> DataFrame:
     return bars.select(utc_date("time_period_end").alias("date"), *BAR_COLUMNS)
 
 
+DATED_BAR_SCHEMA = T.StructType([T.StructField("date", T.DateType()), *BAR_SCHEMA.fields])
+INDICATOR_SCHEMA = T.StructType(
+    [T.StructField("asset_pair", T.StringType()), T.StructField("date", T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in WIDE_COLUMNS[2:]]
+    + [T.StructField("time_period_start", T.TimestampType())]
+)
+
+
+def current_indicators(indicators: SeriesLog) -> DataFrame:
+    """The indicators of each bar as the newest run that computed them left them."""
+    return indicators.latest(["asset_pair", "date", "time_period_start"])
+
+
 def incremental_update(
     spark: SparkSession, bars_path: str, indicators_root: str, new_deliveries: DataFrame, context: int = 30
 ) -> DataFrame:
-    """Update stored indicators with new deliveries, recomputing only what they affect.
+    """Update stored indicators with new deliveries, computing and writing only what they affect.
 
     New bars are the first deliveries of keys not yet stored. For each series
     that gains a bar, rows from its earliest new date onward are recomputed
     with the ``context`` stored bars before that date (the longest frame is 30
-    bars, RSI needs 15); other series and earlier rows are kept as stored.
+    bars, RSI needs 15). Other series and earlier rows are neither computed nor
+    written, and stored bars are read only from the partitions of delivered series.
+
+    The bars are stored last. If the run stops before, the next one finds the
+    same new bars and takes the same number.
     """
-    stored = VersionedTable(spark, bars_path)
-    old_bars = stored.read()
-    new_bars = stored_bars(new_deliveries).join(
-        old_bars.select("asset_pair", "time_period_start"), ["asset_pair", "time_period_start"], "left_anti"
-    ).select(*old_bars.columns)
-    new_bars = new_bars.persist()
+    bars, indicators = SeriesLog(spark, bars_path, DATED_BAR_SCHEMA), SeriesLog(spark, indicators_root, INDICATOR_SCHEMA)
+    run = bars.last_run() + 1
+    old_bars = bars.read(buckets_of(new_deliveries)).select(*DATED_BAR_SCHEMA.fieldNames())
+    key = ["asset_pair", "time_period_start"]
+    new_bars = stored_bars(new_deliveries).join(old_bars.select(*key), key, "left_anti").select(*old_bars.columns).persist()
     first_new = new_bars.groupBy("asset_pair").agg(F.min("date").alias("_d0"))
     affected_old = old_bars.join(first_new, "asset_pair", "inner")
     w = Window.partitionBy("asset_pair").orderBy(F.col("date").desc(), F.col("time_period_start").desc())
@@ -141,21 +159,13 @@ def incremental_update(
     )
     after = affected_old.filter(F.col("date") >= F.col("_d0"))
     work = before.select(*old_bars.columns).unionByName(after.select(*old_bars.columns)).unionByName(new_bars.filter(F.col("date").isNotNull()))
-    recomputed = indicator_frame(work).join(first_new, "asset_pair").filter(F.col("date") >= F.col("_d0")).drop("_d0")
-
-    ind_table = VersionedTable(spark, indicators_root)
-    current = ind_table.read()
-    kept = current.join(first_new, "asset_pair", "left").filter(F.col("_d0").isNull() | (F.col("date") < F.col("_d0"))).drop("_d0")
-    ind_table.replace(kept.unionByName(recomputed.select(*current.columns)))
-    stored.replace(old_bars.unionByName(new_bars))
+    recomputed = indicator_frame(work).join(first_new, "asset_pair").filter(F.col("date") >= F.col("_d0"))
+    indicators.add(recomputed, run)
+    bars.add(new_bars, run)
     new_bars.unpersist()
-    return ind_table.read()
+    return current_indicators(indicators)
 
 
 def full_build(spark: SparkSession, deliveries: DataFrame, bars_path: str, indicators_root: str) -> DataFrame:
     """First run of the incremental indicator table: store bars and their indicators."""
-    stored = VersionedTable(spark, bars_path)
-    stored.replace(stored_bars(deliveries))
-    ind_table = VersionedTable(spark, indicators_root)
-    ind_table.replace(indicator_frame(stored.read().filter(F.col("date").isNotNull())))
-    return ind_table.read()
+    return incremental_update(spark, bars_path, indicators_root, deliveries)

@@ -44,7 +44,7 @@ def touched_deliveries(spark: SparkSession, root: str, batch_id: int) -> DataFra
     return near.select(*FEED_SCHEMA.fieldNames()).join(touched, "asset_pair", "left_semi")
 
 
-def volume_spike_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def volume_spike_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = conform(batch, FEED_SCHEMA).withColumn(BUCKET, series_bucket())
         write_batch(rows.hint("rebalance", BUCKET), f"{root}/deliveries", batch_id, (BUCKET,))

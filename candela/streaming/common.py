@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from candela.sources.storage import list_children
 
 BATCH_COL = "batch"
+BATCH_BYTES = 1 << 30
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -40,20 +41,18 @@ def run_file_stream(
     schema: T.StructType,
     apply: Callable[[DataFrame, int], None],
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> None:
     """Consume every file now in ``source`` (in arrival order) and stop; progress is kept in ``checkpoint``.
 
     Run it again with the same checkpoint to pick up files landed since, or
-    to resume after a stop.
+    to resume after a stop. A micro-batch takes files up to a gigabyte in all, so
+    that every core has files to read and a backlog needs few batches;
+    ``max_files_per_trigger`` limits their number instead.
     """
-    stream = (
-        spark.readStream.schema(schema)
-        .format(fmt)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(source)
-    )
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    stream = spark.readStream.schema(schema).format(fmt).option(*limit).load(source)
     query = (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)

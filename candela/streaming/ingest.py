@@ -16,7 +16,7 @@ BAR_MONTH = "100 * year(time_period_start) + month(time_period_start)"
 MONTHLY_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField(MONTH, T.IntegerType())])
 
 
-def insert_only_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def insert_only_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Merge landed daily deliveries insert-only into the raw daily table at ``table``.
 
     Each micro-batch (whole deliveries, in ``fetched_at`` order) adds the first
@@ -43,7 +43,7 @@ def read_insert_only_table(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, MONTHLY_SCHEMA).select(*BAR_COLUMNS)
 
 
-def upsert_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def upsert_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Land hourly deliveries so that the newest delivery of a bar wins.
 
     Each micro-batch stores its delivery rows with their ``fetched_at``;

@@ -15,7 +15,7 @@ QUARANTINE = T.StructType(
 )
 
 
-def payload_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def payload_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Land each micro-batch of responses: bars as CSV under ``root/bars``, rejects under ``root/quarantine``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from candela.operators import bars as bar_ops
 from candela.operators import merge as mg
 from candela.operators.staging import normalize_period_start
-from candela.schema import FEED_SCHEMA, TRADE_SCHEMA
-from candela.streaming import ingest, trade_bars
+from candela.schema import FEED_SCHEMA, PAYLOAD_SCHEMA, TRADE_SCHEMA
+from candela.streaming import ingest, landing, trade_bars
 from tests.compare import diff
 
 
@@ -90,3 +90,15 @@ def test_daily_stream_reads_only_the_months_of_a_batch(spark, tmp_path):
     assert [r.price_close for r in stored.collect()] == [2.0]
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "bar_month" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def test_waiting_files_are_landed_in_one_batch(spark, tmp_path):
+    """Responses made up for the test, one to a file."""
+    source, root, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
+    body = '[{"time_period_start": "2024-01-01T00:00:00Z", "price_close": 1.5}]'
+    rows = [(i, "latest", "1HRS", "A", dt.datetime(2024, 1, 1, i), "", 200 if i else 500, "json", body) for i in range(6)]
+    spark.createDataFrame(rows, PAYLOAD_SCHEMA).repartition(6, "payload_id").write.option("maxRecordsPerFile", 1).parquet(source)
+    landing.payload_stream(spark, source, root, checkpoint)
+    assert sorted(r.payload_id for r in landing.read_landed(spark, root).collect()) == [1, 2, 3, 4, 5]
+    assert [(r.payload_id, r.reason, r.batch) for r in landing.read_quarantine(spark, root).collect()] == [(0, "http_status", 0)]
+    assert os.listdir(f"{root}/bars") == ["batch=0"]

@@ -1,8 +1,8 @@
 """Hourly bars built continuously from the trade stream, revised by late trades.
 
-Each micro-batch removes trades already seen (copies share ``ts``, so the
-seen-id table is only read for the days the batch touches), then aggregates
-its new trades into partial bars per series and hour. Partial bars merge
+Each micro-batch stores its new trades by day, without those that earlier batches
+hold (copies share ``ts``, so only the days that the batch touches are opened),
+then aggregates them into partial bars per series and hour. Partial bars merge
 exactly (minimum and maximum, sums, and open and close by the ordered
 ``(ts, trade_id)`` key), so the current bar is the merge of its partials,
 however late a trade arrives.
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from candela.operators.bars import valid_trades
 from candela.schema import BAR_COLUMNS, TRADE_SCHEMA
-from candela.streaming.common import read_batches, run_file_stream, write_batch
+from candela.streaming.common import batch_path, read_batches, run_file_stream, write_batch
 
 _ORDER = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("trade_id", T.LongType())])
 PARTIAL_SCHEMA = T.StructType(
@@ -33,7 +33,8 @@ PARTIAL_SCHEMA = T.StructType(
         T.StructField("trades_count", T.LongType()),
     ]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("trade_id", T.LongType()), T.StructField("day", T.DateType())])
+BAR_INPUTS = ["trade_id", "asset_pair", "ts", "price", "size"]
+STORED_SCHEMA = T.StructType([*[TRADE_SCHEMA[c] for c in BAR_INPUTS], T.StructField("day", T.DateType())])
 
 
 def partial_bars(trades: DataFrame, period: str = "hour") -> DataFrame:
@@ -73,18 +74,22 @@ def merge_partials(partials: DataFrame, period: str = "hour") -> DataFrame:
     ).select(*BAR_COLUMNS)
 
 
-def trade_bar_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
-    """Consume landed trade files and store, per batch, the seen trade ids and the partial bars."""
-    seen_root, bars_root = f"{root}/seen", f"{root}/partials"
+def stored_ids(spark: SparkSession, root: str, trades: DataFrame, before: int) -> DataFrame:
+    """The ids that batches below ``before`` stored for the days of ``trades``."""
+    days = [row[0] for row in trades.select("day").distinct().collect()]  # bounded by the length of the history
+    return read_batches(spark, root, STORED_SCHEMA, before).filter(F.col("day").isin(days)).select("trade_id")
+
+
+def trade_bar_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Consume landed trade files and store, per batch, the new trades and their partial bars."""
+    trades_root, bars_root = f"{root}/trades", f"{root}/partials"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = valid_trades(batch).dropDuplicates(["trade_id"]).withColumn("day", F.to_date("ts")).persist()
-        days = [r[0] for r in fresh.select("day").distinct().collect()]
-        seen = read_batches(spark, seen_root, SEEN_SCHEMA, before=batch_id).filter(F.col("day").isin(days))
-        new = fresh.join(seen.select("trade_id", "day"), ["trade_id", "day"], "left_anti")
-        write_batch(new.select("trade_id", "day"), seen_root, batch_id)
-        write_batch(partial_bars(new), bars_root, batch_id)
-        fresh.unpersist()
+        trades = valid_trades(batch).select(*BAR_INPUTS, F.to_date("ts").alias("day"))
+        new = trades.dropDuplicates(["trade_id"]).join(stored_ids(spark, trades_root, trades, batch_id), "trade_id", "left_anti")
+        write_batch(new.hint("rebalance", "day"), trades_root, batch_id, ("day",))
+        stored = spark.read.schema(STORED_SCHEMA).parquet(batch_path(trades_root, batch_id))
+        write_batch(partial_bars(stored), bars_root, batch_id)
 
     run_file_stream(spark, source, TRADE_SCHEMA, apply, checkpoint, max_files_per_trigger)
 

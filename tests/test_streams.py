@@ -102,3 +102,23 @@ def test_waiting_files_are_landed_in_one_batch(spark, tmp_path):
     assert sorted(r.payload_id for r in landing.read_landed(spark, root).collect()) == [1, 2, 3, 4, 5]
     assert [(r.payload_id, r.reason, r.batch) for r in landing.read_quarantine(spark, root).collect()] == [(0, "http_status", 0)]
     assert os.listdir(f"{root}/bars") == ["batch=0"]
+
+
+def test_trade_stream_opens_only_the_days_of_a_batch(spark, tmp_path):
+    """Trades made up for the test: three days, then a copy and a late trade of the second day."""
+    trade = lambda i, day, price: (i, "A", f"x{i}", dt.datetime(2024, 1, day, 10, i), dt.datetime(2024, 1, 9), price, 1.0, "BUY")
+    source, root, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
+    first = spark.createDataFrame([trade(i, 1 + i % 3, 10.0 + i) for i in range(30)], TRADE_SCHEMA)
+    later = spark.createDataFrame([trade(1, 2, 11.0), trade(40, 2, 99.0)], TRADE_SCHEMA)
+    first.write.parquet(source)
+    trade_bars.trade_bar_stream(spark, source, root, checkpoint)
+    days = [d for d in os.listdir(f"{root}/trades/batch=0") if d.startswith("day=")]
+    assert [len([f for f in os.listdir(f"{root}/trades/batch=0/{d}") if f.endswith(".parquet")]) for d in days] == [1, 1, 1]
+    stored = trade_bars.stored_ids(spark, f"{root}/trades", later.withColumn("day", F.to_date("ts")), 1)
+    assert sorted(r.trade_id for r in stored.collect()) == list(range(1, 30, 3))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "day" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    later.write.mode("append").parquet(source)
+    trade_bars.trade_bar_stream(spark, source, root, checkpoint)
+    want = bar_ops.build_bars(first.unionByName(later), "hour").toPandas()
+    assert diff(trade_bars.read_trade_bars(spark, root).toPandas(), want) is None

@@ -26,17 +26,23 @@ UNITS = [
 ]
 
 
-def marked_words(text: Column) -> Column:
-    """Lower-case words without punctuation, those that are a number, name or unit behind their type's mark.
+def marked_text(text: Column) -> Column:
+    """The text in lower case without punctuation; words that are a number, name or unit stand behind their type's mark.
 
     A name is a capitalised word, wherever it stands in its sentence, that is no
     common function word; a unit is a listed word after a number.
     """
+    # Each pattern begins with what few places in a text fit, so that most are passed over at once.
     plain = F.regexp_replace(text, "[^\\p{L}\\p{N}\\s]+", "")
-    named = F.regexp_replace(plain, f"(?<!\\S)(?=\\p{{Lu}})(?!(?iu:{'|'.join(ANY_COMMON)})(?!\\S))", NAME)
-    numbered = F.regexp_replace(F.lower(named), "(?<!\\S)(?=[0-9])", NUMBER)
+    named = F.regexp_replace(plain, f"(?=\\p{{Lu}})(?<!\\S)(?!(?iu:{'|'.join(ANY_COMMON)})(?!\\S))", NAME)
+    numbered = F.regexp_replace(F.lower(named), "(?=[0-9])(?<!\\S)", NUMBER)
     units = "|".join(sorted((u.replace("/", "") for u in UNITS), key=len, reverse=True))
-    return words(F.regexp_replace(numbered, f"(?<=[0-9]\\s{{1,3}})(?=(?:{units})(?!\\S))", UNIT))
+    return F.regexp_replace(numbered, f"([0-9]\\s{{1,3}})(?=(?:{units})(?!\\S))", f"$1{UNIT}")
+
+
+def marked_words(text: Column) -> Column:
+    """The words of ``marked_text``."""
+    return words(marked_text(text))
 
 
 def is_slot(word: Column) -> Column:
@@ -47,24 +53,31 @@ def is_name(word: Column) -> Column:
     return word.startswith(NAME)
 
 
-def window_hashes(tokens: Column, width: int) -> Column:
-    """``typed, cased`` for each run of ``width`` words, in order.
+def run_hashes(tokens: Column, width: int) -> Column:
+    """A hash of each run of ``width`` words, in order, made from the hashes of its first and its last half."""
+    if width == 1:
+        return F.transform(tokens, lambda w: F.xxhash64(w))
+    half = (width + 1) // 2
+    later = lambda h: F.slice(h, width - half + 1, F.size(h))
+    joined = lambda h: F.zip_with(F.slice(h, 1, F.greatest(F.size(h) - (width - half), F.lit(0))), later(h), lambda a, b: F.xxhash64(a, b))
+    return let(run_hashes(tokens, half), joined)
+
+
+def window_hashes(marked: Column, width: int) -> Column:
+    """``typed, cased`` for each run of ``width`` words of a ``marked_text``, in order.
 
     ``typed`` is a hash of the words with placeholders for all marked values. In
     ``cased`` names are words like any other, so upper and lower case don't change it.
     """
-    kind = lambda w: F.ascii(w).cast("long")
-    typed = F.transform(tokens, lambda w: F.when(is_slot(w), kind(w)).otherwise(F.xxhash64(w)))
-    cased = F.transform(tokens, lambda w: F.when(is_name(w), F.xxhash64(F.substring(w, 2, 1_000_000))).when(is_slot(w), kind(w)).otherwise(F.xxhash64(w)))
-    run = lambda hashes, i: F.xxhash64(F.slice(hashes, i + 1, width))
-    return let(F.struct(typed.alias("t"), cased.alias("c")), lambda x: F.transform(
-        positions(F.size(x["t"]) - width + 1), lambda i: F.struct(run(x["t"], i).alias("typed"), run(x["c"], i).alias("cased"))
-    ))
+    typed = F.regexp_replace(marked, f"([{NUMBER}{NAME}{UNIT}])\\S+", "$1")
+    cased = F.translate(F.regexp_replace(marked, f"([{NUMBER}{UNIT}])\\S+", "$1"), NAME, "")
+    return F.zip_with(run_hashes(words(typed), width), run_hashes(words(cased), width), lambda t, c: F.struct(t.alias("typed"), c.alias("cased")))
 
 
 def each_hash(windows: DataFrame) -> DataFrame:
     """``windows`` with a row for each different hash ``h`` of its column ``w``."""
-    return windows.withColumn("h", F.explode(F.array_distinct(F.array("w.typed", "w.cased")))).drop("w")
+    hashes = F.when(F.col("w.typed") == F.col("w.cased"), F.array("w.typed")).otherwise(F.array("w.typed", "w.cased"))
+    return windows.withColumn("h", F.explode(hashes)).drop("w")
 
 
 def benchmark_windows(items: DataFrame, id_col: str, text_col: str, width: int, min_literals: int) -> DataFrame:
@@ -72,8 +85,8 @@ def benchmark_windows(items: DataFrame, id_col: str, text_col: str, width: int,
 
     Where an item has no such window, its names count as plain words.
     """
-    tokens = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item_id"), marked_words(F.col(text_col)).alias("tokens"))
-    windows = tokens.select("item_id", "tokens", F.posexplode(window_hashes(F.col("tokens"), width)).alias("at", "w"))
+    marked = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item_id"), marked_text(F.col(text_col)).alias("marked"))
+    windows = marked.select("item_id", words(F.col("marked")).alias("tokens"), F.posexplode(window_hashes(F.col("marked"), width)).alias("at", "w"))
     literals = lambda plain: F.size(F.filter(F.slice("tokens", F.col("at") + 1, F.lit(width)), plain)) >= min_literals
     judged = windows.withColumns({"refillable": literals(lambda w: ~is_slot(w)), "telling": literals(lambda w: ~is_slot(w) | is_name(w))})
     any_refillable = F.max("refillable").over(Window.partitionBy("item_id"))
@@ -152,7 +165,7 @@ def contaminated(
     text = F.col(text_col)
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("row"), text.alias("text"))
 
-    places = each_hash(rows.select("doc_id", "row", F.posexplode(let(marked_words(F.col("text")), lambda t: window_hashes(t, width))).alias("place", "w")))
+    places = each_hash(rows.select("doc_id", "row", F.posexplode(let(marked_text(F.col("text")), lambda t: window_hashes(t, width))).alias("place", "w")))
     hits = places.join(broadcast_if_small(windows.select("h", "item_id", "at")), "h")
     runs = hits.groupBy("doc_id", "item_id", "row", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("ats"))
     found = runs.groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("row", "shift", "ats")).alias("runs"))

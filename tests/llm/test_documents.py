@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candela.llm import bpe, fm_index, passages, pseudonyms, quality, simhash
 from candela.llm.components import connected_components
-from candela.llm.decontamination import contaminated
+from candela.llm.decontamination import contaminated, run_hashes
 from candela.llm.toxicity import FuzzyTrie, fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, words string, bits string, kept int, part int"
@@ -310,3 +310,12 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (quality.judge_quality(none), simhash.near_duplicates(none), bpe.token_digests(none), passages.remove_repeated_passages(none), pseudonyms.pseudonymise(none, "k")):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 5, 8])
+def test_run_hashes_tell_runs_of_words_apart(spark, width):
+    texts = ["", "a b", "a b a b a b a b a", "b a b a c a b a b a b b", "a a a a a a a a a a"]
+    rows = spark.createDataFrame([(t.split(),) for t in texts], "words array<string>").select("words", run_hashes(F.col("words"), width).alias("h")).collect()
+    runs = [(tuple(r.words[i : i + width]), r.h[i]) for r in rows for i in range(len(r.words) - width + 1)]
+    assert [len(r.h) for r in rows] == [max(len(r.words) - width + 1, 0) for r in rows]
+    assert len(set(runs)) == len({words for words, _ in runs}) == len({h for _, h in runs})
